@@ -220,3 +220,29 @@ def run_feature_grain_audit(spark: SparkSession, root: str) -> DataFrame:
     return out.select("table_name", "rows", "distinct_stays",
                       (F.col("rows") - F.col("distinct_stays")).alias("duplicate_keys"),
                       (F.lit(100.0) * F.col("distinct_stays") / F.lit(float(max(n_stays, 1)))).alias("stays_covered_pct"))
+
+
+# ---------------------------------------------------------------- vital follow-ups
+
+def vital_missingness(clean: DataFrame) -> DataFrame:
+    """Missing flags of the cleaned vital summaries, plus any- and all-missing flags."""
+    from anchorwin.operators.cleaning import add_missing_indicators, add_row_missingness
+
+    cols = FT.vital_columns()
+    flagged = add_missing_indicators(clean.select("stay_id", *cols), cols)
+    flags = [f"{c}_missing" for c in cols]
+    return add_row_missingness(flagged, flags, "any_vital_missing", "all_vital_missing") \
+        .select("stay_id", *flags, "any_vital_missing", "all_vital_missing")
+
+
+def run_vital_missingness(spark: SparkSession, root: str) -> DataFrame:
+    """Per-stay missing flags of the cleaned first-day vitals."""
+    return vital_missingness(build_vital_features_clean(RunStore(spark, root)))
+
+
+def run_vital_features_median_filled(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned first-day vitals with nulls filled by the cohort median of each column."""
+    from anchorwin.operators.cleaning import fill_median
+
+    clean = build_vital_features_clean(RunStore(spark, root))
+    return fill_median(clean, FT.vital_columns()).select("stay_id", *FT.vital_columns())

@@ -1,0 +1,111 @@
+-- Missing flags of the cleaned first-day vital summaries, with any- and all-missing flags.
+WITH clean AS (
+WITH items AS (
+  SELECT itemid, label,
+    CASE
+      WHEN lower(label) IN ('heart rate') THEN 'heart_rate'
+      WHEN lower(label) IN ('non invasive blood pressure systolic', 'arterial blood pressure systolic') THEN 'sbp'
+      WHEN lower(label) IN ('non invasive blood pressure diastolic', 'arterial blood pressure diastolic') THEN 'dbp'
+      WHEN lower(label) IN ('respiratory rate') THEN 'resp_rate'
+      WHEN lower(label) IN ('temperature celsius', 'temperature fahrenheit') THEN 'temperature'
+      WHEN lower(label) IN ('o2 saturation pulseoxymetry', 'o2 saturation pulseoxymetry alarm - high',
+                            'o2 saturation pulseoxymetry alarm - low', 'spo2') THEN 'spo2'
+    END AS vital
+  FROM d_items
+),
+ev AS (
+  SELECT s.stay_id, i.vital,
+         CASE WHEN i.label = 'Temperature Fahrenheit' THEN (c.valuenum - 32) * 5.0 / 9.0 ELSE c.valuenum END AS v
+  FROM chartevents c
+  JOIN items i ON c.itemid = i.itemid
+  JOIN icu_stays s ON c.subject_id = s.subject_id AND c.hadm_id = s.hadm_id AND c.stay_id = s.stay_id
+  WHERE i.vital IS NOT NULL AND c.valuenum IS NOT NULL
+    AND c.charttime >= s.intime AND c.charttime < s.intime + INTERVAL 24 HOUR
+    AND c.charttime <= s.outtime
+),
+agg AS (
+  SELECT stay_id, vital, min(v) AS mn, max(v) AS mx, avg(v) AS me FROM ev GROUP BY stay_id, vital
+),
+bounds(vital, lo, hi) AS (
+  VALUES ('heart_rate', 20, 250), ('sbp', 30, 300), ('dbp', 20, 200),
+         ('resp_rate', 5, 80), ('temperature', 30, 43), ('spo2', 40, 100)
+),
+ranged AS (
+  SELECT a.stay_id, a.vital,
+         CASE WHEN a.mn BETWEEN b.lo AND b.hi THEN a.mn END AS mn,
+         CASE WHEN a.mx BETWEEN b.lo AND b.hi THEN a.mx END AS mx,
+         CASE WHEN a.me BETWEEN b.lo AND b.hi THEN a.me END AS me
+  FROM agg a JOIN bounds b USING (vital)
+),
+ordered AS (
+  SELECT stay_id, vital,
+         CASE WHEN bad THEN NULL ELSE mn END AS mn,
+         CASE WHEN bad THEN NULL ELSE mx END AS mx,
+         CASE WHEN bad THEN NULL ELSE me END AS me
+  FROM (SELECT *, (mn IS NOT NULL AND me IS NOT NULL AND mx IS NOT NULL
+                   AND (mn > me + 1e-9 OR me > mx + 1e-9)) AS bad FROM ranged) r
+)
+SELECT s.stay_id,
+  max(mn) FILTER (WHERE vital = 'heart_rate') AS heart_rate_min,
+  max(mx) FILTER (WHERE vital = 'heart_rate') AS heart_rate_max,
+  max(me) FILTER (WHERE vital = 'heart_rate') AS heart_rate_mean,
+  max(mn) FILTER (WHERE vital = 'sbp') AS sbp_min,
+  max(mx) FILTER (WHERE vital = 'sbp') AS sbp_max,
+  max(me) FILTER (WHERE vital = 'sbp') AS sbp_mean,
+  max(mn) FILTER (WHERE vital = 'dbp') AS dbp_min,
+  max(mx) FILTER (WHERE vital = 'dbp') AS dbp_max,
+  max(me) FILTER (WHERE vital = 'dbp') AS dbp_mean,
+  max(mn) FILTER (WHERE vital = 'resp_rate') AS resp_rate_min,
+  max(mx) FILTER (WHERE vital = 'resp_rate') AS resp_rate_max,
+  max(me) FILTER (WHERE vital = 'resp_rate') AS resp_rate_mean,
+  max(mn) FILTER (WHERE vital = 'temperature') AS temperature_min,
+  max(mx) FILTER (WHERE vital = 'temperature') AS temperature_max,
+  max(me) FILTER (WHERE vital = 'temperature') AS temperature_mean,
+  max(mn) FILTER (WHERE vital = 'spo2') AS spo2_min,
+  max(mx) FILTER (WHERE vital = 'spo2') AS spo2_max,
+  max(me) FILTER (WHERE vital = 'spo2') AS spo2_mean
+FROM icu_stays s LEFT JOIN ordered o ON s.stay_id = o.stay_id
+GROUP BY s.stay_id
+),
+f AS (SELECT stay_id,
+  CASE WHEN heart_rate_min IS NULL THEN 1 ELSE 0 END AS heart_rate_min_missing,
+  CASE WHEN heart_rate_max IS NULL THEN 1 ELSE 0 END AS heart_rate_max_missing,
+  CASE WHEN heart_rate_mean IS NULL THEN 1 ELSE 0 END AS heart_rate_mean_missing,
+  CASE WHEN sbp_min IS NULL THEN 1 ELSE 0 END AS sbp_min_missing,
+  CASE WHEN sbp_max IS NULL THEN 1 ELSE 0 END AS sbp_max_missing,
+  CASE WHEN sbp_mean IS NULL THEN 1 ELSE 0 END AS sbp_mean_missing,
+  CASE WHEN dbp_min IS NULL THEN 1 ELSE 0 END AS dbp_min_missing,
+  CASE WHEN dbp_max IS NULL THEN 1 ELSE 0 END AS dbp_max_missing,
+  CASE WHEN dbp_mean IS NULL THEN 1 ELSE 0 END AS dbp_mean_missing,
+  CASE WHEN resp_rate_min IS NULL THEN 1 ELSE 0 END AS resp_rate_min_missing,
+  CASE WHEN resp_rate_max IS NULL THEN 1 ELSE 0 END AS resp_rate_max_missing,
+  CASE WHEN resp_rate_mean IS NULL THEN 1 ELSE 0 END AS resp_rate_mean_missing,
+  CASE WHEN temperature_min IS NULL THEN 1 ELSE 0 END AS temperature_min_missing,
+  CASE WHEN temperature_max IS NULL THEN 1 ELSE 0 END AS temperature_max_missing,
+  CASE WHEN temperature_mean IS NULL THEN 1 ELSE 0 END AS temperature_mean_missing,
+  CASE WHEN spo2_min IS NULL THEN 1 ELSE 0 END AS spo2_min_missing,
+  CASE WHEN spo2_max IS NULL THEN 1 ELSE 0 END AS spo2_max_missing,
+  CASE WHEN spo2_mean IS NULL THEN 1 ELSE 0 END AS spo2_mean_missing,
+  0 AS __end FROM clean)
+SELECT stay_id,
+  heart_rate_min_missing,
+  heart_rate_max_missing,
+  heart_rate_mean_missing,
+  sbp_min_missing,
+  sbp_max_missing,
+  sbp_mean_missing,
+  dbp_min_missing,
+  dbp_max_missing,
+  dbp_mean_missing,
+  resp_rate_min_missing,
+  resp_rate_max_missing,
+  resp_rate_mean_missing,
+  temperature_min_missing,
+  temperature_max_missing,
+  temperature_mean_missing,
+  spo2_min_missing,
+  spo2_max_missing,
+  spo2_mean_missing,
+  greatest(heart_rate_min_missing, heart_rate_max_missing, heart_rate_mean_missing, sbp_min_missing, sbp_max_missing, sbp_mean_missing, dbp_min_missing, dbp_max_missing, dbp_mean_missing, resp_rate_min_missing, resp_rate_max_missing, resp_rate_mean_missing, temperature_min_missing, temperature_max_missing, temperature_mean_missing, spo2_min_missing, spo2_max_missing, spo2_mean_missing) AS any_vital_missing,
+  least(heart_rate_min_missing, heart_rate_max_missing, heart_rate_mean_missing, sbp_min_missing, sbp_max_missing, sbp_mean_missing, dbp_min_missing, dbp_max_missing, dbp_mean_missing, resp_rate_min_missing, resp_rate_max_missing, resp_rate_mean_missing, temperature_min_missing, temperature_max_missing, temperature_mean_missing, spo2_min_missing, spo2_max_missing, spo2_mean_missing) AS all_vital_missing
+FROM f
