@@ -91,7 +91,8 @@ class EncoderModel:
         out += [(f"text__{c}", "text") for c in st.text]
         return out
 
-    def encoded_columns(self, df: DataFrame) -> list:
+    def encoded_exprs(self) -> list:
+        """One expression per slot, in vector order."""
         st = self.state
         cols = []
         for c in st.numeric:
@@ -103,22 +104,29 @@ class EncoderModel:
             if st.scale:
                 sd = st.stds.get(c, 0.0)
                 x = (x - F.lit(st.means.get(c, 0.0))) / F.lit(sd) if sd > 0 else F.lit(0.0) * x
-            cols.append(x.alias(f"num__{c}"))
+            cols.append(x)
         for c in st.categorical:
             v = F.coalesce(F.col(c).cast("string"), F.lit(st.categorical_fill.get(c)))
-            cols += [F.coalesce((v == F.lit(val)).cast("double"), F.lit(0.0)).alias(f"cat__{c}_{val}")
-                     for val in st.categories[c]]
-        cols += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"text__{c}") for c in st.text]
+            cols += [F.coalesce((v == F.lit(val)).cast("double"), F.lit(0.0)) for val in st.categories[c]]
+        cols += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in st.text]
         return cols
 
     def transform(self, df: DataFrame, keep: Sequence[str] = (), vector: str = "features") -> DataFrame:
         """Keep columns plus the encoded slots assembled into one vector column."""
-        enc = df.select(*keep, *self.encoded_columns(df))
-        names = [s for s, _ in self.slots]
+        exprs = self.encoded_exprs()
+        names = [f"__s{i}" for i in range(len(exprs))]
+        enc = df.select(*keep, *[e.alias(n) for e, n in zip(exprs, names)])
         if not names:
             return enc.withColumn(vector, F.lit(None))
         return VectorAssembler(inputCols=names, outputCol=vector, handleInvalid="keep").transform(enc) \
-            .select(*keep, *names, vector)
+            .select(*keep, vector)
+
+    def transform_array(self, df: DataFrame, keep: Sequence[str] = (), name: str = "x",
+                        slots: Sequence[str] | None = None) -> DataFrame:
+        """Keep columns plus the chosen slots (default all) as an array column."""
+        wanted = None if slots is None else set(slots)
+        exprs = [e for (s, _), e in zip(self.slots, self.encoded_exprs()) if wanted is None or s in wanted]
+        return df.select(*keep, F.array(*exprs).alias(name))
 
     def to_json(self) -> str:
         return json.dumps(asdict(self.state), sort_keys=True)
