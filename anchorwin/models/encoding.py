@@ -46,7 +46,8 @@ class FeatureEncoder:
         self.numeric, self.categorical, self.text = list(numeric), list(categorical), list(text)
         self.numeric_impute, self.categorical_impute, self.scale = numeric_impute, categorical_impute, scale
 
-    def fit(self, train: DataFrame) -> "EncoderModel":
+    def fit(self, train: DataFrame, categories: bool = True) -> "EncoderModel":
+        """Learn fills, scales and (unless ``categories`` is False) category lists."""
         st = EncoderState(self.numeric, self.categorical, self.text, scale=self.scale)
         num = [F.col(c).cast("double") for c in self.numeric]
         if self.numeric:
@@ -65,15 +66,17 @@ class FeatureEncoder:
                             *[F.stddev_pop(e).alias(f"s{i}") for i, e in enumerate(filled)]).first()
             for i, c in enumerate(kept):
                 st.means[c], st.stds[c] = row[f"a{i}"] or 0.0, row[f"s{i}"] or 0.0
-        for c in self.categorical:
-            if self.categorical_impute == "mode":
-                st.categorical_fill[c] = train.agg(F.mode(F.col(c).cast("string"), True).alias("m")).first()["m"]
-            else:
-                st.categorical_fill[c] = self.categorical_impute
-            filled = F.coalesce(F.col(c).cast("string"), F.lit(st.categorical_fill[c]))
-            # Category lists are bounded by the distinct values of one column.
-            st.categories[c] = sorted(r["v"] for r in train.select(filled.alias("v")).distinct().collect()
-                                      if r["v"] is not None)
+        cats = [F.col(c).cast("string") for c in self.categorical]
+        if cats and self.categorical_impute == "mode":
+            row = train.agg(*[F.mode(c, True).alias(f"m{i}") for i, c in enumerate(cats)]).first()
+            st.categorical_fill = {c: row[f"m{i}"] for i, c in enumerate(self.categorical)}
+        else:
+            st.categorical_fill = {c: self.categorical_impute for c in self.categorical}
+        if cats and categories:
+            # Category lists are bounded by the distinct values of each column.
+            filled = [F.coalesce(c, F.lit(st.categorical_fill[n])) for c, n in zip(cats, self.categorical)]
+            row = train.agg(*[F.array_sort(F.collect_set(f)).alias(f"v{i}") for i, f in enumerate(filled)]).first()
+            st.categories = {c: list(row[f"v{i}"]) for i, c in enumerate(self.categorical)}
         return EncoderModel(st)
 
 
@@ -111,6 +114,26 @@ class EncoderModel:
         cols += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in st.text]
         return cols
 
+    def imputed_columns(self) -> list:
+        """Each source column imputed (and scaled), unencoded and named as its source.
+
+        Numerics that were all null in training stay null.
+        """
+        st = self.state
+        cols = []
+        for c in st.numeric:
+            x = F.col(c).cast("double")
+            if c not in st.dropped:
+                if st.numeric_fill.get(c) is not None:
+                    x = F.coalesce(x, F.lit(st.numeric_fill[c]))
+                if st.scale:
+                    sd = st.stds.get(c, 0.0)
+                    x = (x - F.lit(st.means.get(c, 0.0))) / F.lit(sd) if sd > 0 else F.lit(0.0) * x
+            cols.append(x.alias(c))
+        for c in st.categorical:
+            cols.append(F.coalesce(F.col(c).cast("string"), F.lit(st.categorical_fill.get(c))).alias(c))
+        return cols
+
     def transform(self, df: DataFrame, keep: Sequence[str] = (), vector: str = "features") -> DataFrame:
         """Keep columns plus the encoded slots assembled into one vector column."""
         exprs = self.encoded_exprs()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorwin.functions import columns as C
+from anchorwin.models.encoding import FeatureEncoder
 from anchorwin.operators.windows import has_event_in_window
 from anchorwin.plans import features as FT
 from anchorwin.plans import presets as P
@@ -85,6 +86,20 @@ def class_balanced_weights(stays: DataFrame) -> DataFrame:
     return labelled.withColumn("weight", weight)
 
 
+def context_imputed_scaled(context: DataFrame) -> DataFrame:
+    """Admission context of the regression cohort, imputed and standardised.
+
+    Numerics take the cohort's exact median for nulls and then become
+    ``(x - mean) / population deviation`` (0 for a constant column);
+    categories take the cohort's most frequent value (smallest on ties).
+    The learned numbers are model-sized and applied as column expressions.
+    """
+    cohort = context.where(F.col("los") >= 1)
+    model = FeatureEncoder(P.CONTEXT_NUMERIC, P.CAT8, numeric_impute="median", categorical_impute="mode",
+                           scale=True).fit(cohort, categories=False)
+    return cohort.select("stay_id", *model.imputed_columns())
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_stay_context(spark: SparkSession, root: str) -> DataFrame:
@@ -110,6 +125,13 @@ def run_first_day_note_flag(spark: SparkSession, root: str) -> DataFrame:
     return first_day_note_flag(t["icu_stays"], t["icu_radiology_notes"])
 
 
+def run_context_imputed_scaled(spark: SparkSession, root: str) -> DataFrame:
+    """Imputed, standardised admission context of stays lasting at least a day."""
+    t = RunStore(spark, root).tables
+    ctx = stay_context(t["icu_stays"], t["icu_patients"], t["admissions"])
+    return context_imputed_scaled(ctx.join(t["icu_stays"].select("stay_id", "los"), "stay_id"))
+
+
 def run_class_balanced_weights(spark: SparkSession, root: str) -> DataFrame:
     """Class-balancing weights of the short-versus-longer task."""
     return class_balanced_weights(RunStore(spark, root).tables["icu_stays"])

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -22,36 +21,51 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+def _key(v):
+    """Sort key that puts values of any type (and nulls) in a total order."""
+    if v is None:
+        return (0, "")
     if isinstance(v, bool):
-        return int(v)
+        return (1, int(v))
+    if isinstance(v, (int, float)):
+        return (1, float("-inf") if isinstance(v, float) and math.isnan(v) else v)
     if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return v
+        return (2, v.isoformat())
+    return (3, str(v))
 
 
-def rows_of(records, cols, digits):
-    return Counter(tuple(_norm(r[c], digits) for c in cols) for r in records)
+def _same(a, b, rel: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, bool) or isinstance(b, bool):
+        return int(a) == int(b)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        if isinstance(a, float) and math.isnan(a) or isinstance(b, float) and math.isnan(b):
+            return isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b)
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=rel)
+    if hasattr(a, "isoformat") and hasattr(b, "isoformat"):
+        return a.isoformat() == b.isoformat()
+    return a == b
 
 
-def compare(spark_df, root: str, sql: str, digits: int = 9):
-    """Assert the Spark rows equal the SQL rows as multisets (floats to ``digits``)."""
+def compare(spark_df, root: str, sql: str, rel: float = 1e-9):
+    """Assert the Spark rows equal the SQL rows as multisets.
+
+    Rows are matched after sorting both sides on all columns; floats agree
+    within ``rel`` (relative, and absolute near zero).
+    """
     con = duck(root)
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
-    sql_rows = [dict(zip(cols, r)) for r in res.fetchall()]
+    sql_rows = [tuple(r) for r in res.fetchall()]
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    spark_rows = [r.asDict() for r in spark_df.collect()]
-    a, b = rows_of(spark_rows, cols, digits), rows_of(sql_rows, cols, digits)
-    if a != b:
-        only_spark = list((a - b).elements())[:5]
-        only_sql = list((b - a).elements())[:5]
-        raise AssertionError(f"{sum((a - b).values())} rows only in Spark, e.g. {only_spark}; "
-                             f"{sum((b - a).values())} only in SQL, e.g. {only_sql}")
+    spark_rows = [tuple(r) for r in spark_df.collect()]
+    assert len(spark_rows) == len(sql_rows), (len(spark_rows), len(sql_rows))
+
+    def order(rows):
+        return sorted(rows, key=lambda r: tuple(_key(v) for v in r))
+
+    for a, b in zip(order(spark_rows), order(sql_rows)):
+        bad = [c for c, x, y in zip(cols, a, b) if not _same(x, y, rel)]
+        assert not bad, f"rows differ in {bad}: spark {a} vs sql {b}"
     return len(spark_rows)
