@@ -32,6 +32,20 @@ class EncoderState:
     scale: bool = True
 
 
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(value) -> str:
+    """A Python number or string as a SQL literal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(float(value)) + "D"
+
+
 class FeatureEncoder:
     """Fit on training rows; transform any rows into a ``features`` vector.
 
@@ -39,6 +53,10 @@ class FeatureEncoder:
     caller filled nulls already); ``categorical_impute`` is 'mode' (most
     frequent training value, smallest on ties) or a constant such as
     'missing'. Numeric columns that are all null in training are dropped.
+
+    Wide encodings (hundreds of columns) are written as SQL expression
+    strings and handed to Spark in one ``selectExpr`` call each, so the
+    cost of building a plan does not grow with per-column client calls.
     """
 
     def __init__(self, numeric: Sequence[str], categorical: Sequence[str] = (), text: Sequence[str] = (),
@@ -49,37 +67,42 @@ class FeatureEncoder:
     def fit(self, train: DataFrame, categories: bool = True) -> "EncoderModel":
         """Learn fills, scales and (unless ``categories`` is False) category lists."""
         st = EncoderState(self.numeric, self.categorical, self.text, scale=self.scale)
-        num = [F.col(c).cast("double") for c in self.numeric]
+        num = [f"CAST({quote(c)} AS DOUBLE)" for c in self.numeric]
         if self.numeric:
             aggs = []
             for i, c in enumerate(num):
-                aggs += [F.median(c).alias(f"m{i}"), F.count(c).alias(f"n{i}")]
-            row = train.agg(*aggs).first()
+                aggs += [f"median({c}) AS m{i}", f"count({c}) AS n{i}"]
+            row = train.selectExpr(*aggs).first()
             for i, c in enumerate(self.numeric):
                 if row[f"n{i}"] == 0:
                     st.dropped.append(c)
                 st.numeric_fill[c] = row[f"m{i}"] if self.numeric_impute == "median" else None
         kept = [c for c in self.numeric if c not in st.dropped]
         if kept and self.scale:
-            filled = [F.coalesce(F.col(c).cast("double"), F.lit(st.numeric_fill[c])) for c in kept]
-            row = train.agg(*[F.avg(e).alias(f"a{i}") for i, e in enumerate(filled)],
-                            *[F.stddev_pop(e).alias(f"s{i}") for i, e in enumerate(filled)]).first()
+            filled = [_filled_numeric(c, st.numeric_fill[c]) for c in kept]
+            row = train.selectExpr(*[f"avg({e}) AS a{i}" for i, e in enumerate(filled)],
+                                   *[f"stddev_pop({e}) AS s{i}" for i, e in enumerate(filled)]).first()
             for i, c in enumerate(kept):
                 st.means[c], st.stds[c] = row[f"a{i}"] or 0.0, row[f"s{i}"] or 0.0
-        cats = [F.col(c).cast("string") for c in self.categorical]
+        cats = [f"CAST({quote(c)} AS STRING)" for c in self.categorical]
         if cats and self.categorical_impute == "mode":
-            row = train.agg(*[F.mode(c, True).alias(f"m{i}") for i, c in enumerate(cats)]).first()
+            row = train.selectExpr(*[f"mode({c}, true) AS m{i}" for i, c in enumerate(cats)]).first()
             st.categorical_fill = {c: row[f"m{i}"] for i, c in enumerate(self.categorical)}
         else:
             st.categorical_fill = {c: self.categorical_impute for c in self.categorical}
         if cats and categories:
             # Category lists are bounded by the distinct values of each column.
-            filled = [F.coalesce(c, F.lit(st.categorical_fill[n])) for c, n in zip(cats, self.categorical)]
-            row = train.agg(*[F.array_sort(F.collect_set(f)).alias(f"v{i}") for i, f in enumerate(filled)]).first()
+            filled = [f"coalesce({c}, {sql_literal(st.categorical_fill[n])})" for c, n in zip(cats, self.categorical)]
+            row = train.selectExpr(*[f"array_sort(collect_set({f})) AS v{i}" for i, f in enumerate(filled)]).first()
             st.categories = {c: list(row[f"v{i}"]) for i, c in enumerate(self.categorical)}
         return EncoderModel(st)
 
 
+def _filled_numeric(col: str, fill) -> str:
+    x = f"CAST({quote(col)} AS DOUBLE)"
+    return f"coalesce({x}, {sql_literal(fill)})" if fill is not None else x
+
+
 class EncoderModel:
     def __init__(self, state: EncoderState):
         self.state = state
@@ -94,27 +117,28 @@ class EncoderModel:
         out += [(f"text__{c}", "text") for c in st.text]
         return out
 
-    def encoded_exprs(self) -> list:
-        """One expression per slot, in vector order."""
+    def _numeric_sql(self, c: str) -> str:
         st = self.state
-        cols = []
-        for c in st.numeric:
-            if c in st.dropped:
-                continue
-            x = F.col(c).cast("double")
-            if st.numeric_fill.get(c) is not None:
-                x = F.coalesce(x, F.lit(st.numeric_fill[c]))
-            if st.scale:
-                sd = st.stds.get(c, 0.0)
-                x = (x - F.lit(st.means.get(c, 0.0))) / F.lit(sd) if sd > 0 else F.lit(0.0) * x
-            cols.append(x)
+        x = _filled_numeric(c, st.numeric_fill.get(c))
+        if st.scale:
+            sd = st.stds.get(c, 0.0)
+            x = f"(({x}) - {sql_literal(st.means.get(c, 0.0))}) / {sql_literal(sd)}" if sd > 0 else f"0.0D * ({x})"
+        return x
+
+    def _category_sql(self, c: str) -> str:
+        return f"coalesce(CAST({quote(c)} AS STRING), {sql_literal(self.state.categorical_fill.get(c))})"
+
+    def encoded_sql(self) -> list[str]:
+        """One SQL expression per slot, in vector order."""
+        st = self.state
+        cols = [self._numeric_sql(c) for c in st.numeric if c not in st.dropped]
         for c in st.categorical:
-            v = F.coalesce(F.col(c).cast("string"), F.lit(st.categorical_fill.get(c)))
-            cols += [F.coalesce((v == F.lit(val)).cast("double"), F.lit(0.0)) for val in st.categories[c]]
-        cols += [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in st.text]
+            v = self._category_sql(c)
+            cols += [f"coalesce(CAST({v} = {sql_literal(val)} AS DOUBLE), 0.0D)" for val in st.categories[c]]
+        cols += [f"coalesce(CAST({quote(c)} AS DOUBLE), 0.0D)" for c in st.text]
         return cols
 
-    def imputed_columns(self) -> list:
+    def imputed_columns(self) -> list[str]:
         """Each source column imputed (and scaled), unencoded and named as its source.
 
         Numerics that were all null in training stay null.
@@ -122,23 +146,16 @@ class EncoderModel:
         st = self.state
         cols = []
         for c in st.numeric:
-            x = F.col(c).cast("double")
-            if c not in st.dropped:
-                if st.numeric_fill.get(c) is not None:
-                    x = F.coalesce(x, F.lit(st.numeric_fill[c]))
-                if st.scale:
-                    sd = st.stds.get(c, 0.0)
-                    x = (x - F.lit(st.means.get(c, 0.0))) / F.lit(sd) if sd > 0 else F.lit(0.0) * x
-            cols.append(x.alias(c))
-        for c in st.categorical:
-            cols.append(F.coalesce(F.col(c).cast("string"), F.lit(st.categorical_fill.get(c))).alias(c))
+            x = f"CAST({quote(c)} AS DOUBLE)" if c in st.dropped else self._numeric_sql(c)
+            cols.append(f"{x} AS {quote(c)}")
+        cols += [f"{self._category_sql(c)} AS {quote(c)}" for c in st.categorical]
         return cols
 
     def transform(self, df: DataFrame, keep: Sequence[str] = (), vector: str = "features") -> DataFrame:
         """Keep columns plus the encoded slots assembled into one vector column."""
-        exprs = self.encoded_exprs()
+        exprs = self.encoded_sql()
         names = [f"__s{i}" for i in range(len(exprs))]
-        enc = df.select(*keep, *[e.alias(n) for e, n in zip(exprs, names)])
+        enc = df.selectExpr(*[quote(k) for k in keep], *[f"{e} AS {n}" for e, n in zip(exprs, names)])
         if not names:
             return enc.withColumn(vector, F.lit(None))
         return VectorAssembler(inputCols=names, outputCol=vector, handleInvalid="keep").transform(enc) \
@@ -148,8 +165,8 @@ class EncoderModel:
                         slots: Sequence[str] | None = None) -> DataFrame:
         """Keep columns plus the chosen slots (default all) as an array column."""
         wanted = None if slots is None else set(slots)
-        exprs = [e for (s, _), e in zip(self.slots, self.encoded_exprs()) if wanted is None or s in wanted]
-        return df.select(*keep, F.array(*exprs).alias(name))
+        exprs = [e for (s, _), e in zip(self.slots, self.encoded_sql()) if wanted is None or s in wanted]
+        return df.selectExpr(*[quote(k) for k in keep], f"array({', '.join(exprs)}) AS {quote(name)}")
 
     def to_json(self) -> str:
         return json.dumps(asdict(self.state), sort_keys=True)

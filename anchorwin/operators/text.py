@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from anchorwin.models.linalg import single_threaded_blas
+
 # Maximal runs of two or more letters, digits or underscores (any script).
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -126,6 +128,7 @@ def fit_svd(weights: DataFrame, vocabulary: DataFrame, id_col: str, k: int) -> t
     for r in entries:
         gram[r["i"], r["j"]] = r["v"]
         gram[r["j"], r["i"]] = r["v"]
+    single_threaded_blas()
     vals, vecs = np.linalg.eigh(gram)
     order = np.argsort(vals)[::-1][: min(k, dim)]
     vecs = vecs[:, order]

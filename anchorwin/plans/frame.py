@@ -64,7 +64,7 @@ def build_model_frame(st: RunStore, task: str = "binary", blocks: bool = True, n
             df = df.join(block.select("stay_id", *cols), "stay_id", "left")
             feats += cols
         flags = [f"{c}_missing" for c in feats]
-        df = df.withColumns({f"{c}_missing": F.col(c).isNull().cast("int") for c in feats})
+        df = df.selectExpr("*", *[f"CAST(`{c}` IS NULL AS INT) AS `{c}_missing`" for c in feats])
     los = F.col("los")
     targets = {
         "regression": {"days": los - 1, "y_log": F.log1p(los - 1)},

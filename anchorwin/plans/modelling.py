@@ -122,7 +122,8 @@ def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categ
     text_cols: list[str] = []
     if text_k:
         frame, text_cols = add_text_components(frame, train_ids, text_k)
-    frame = frame.persist()
+    # A stored copy cuts the wide join plan, so later steps start from files.
+    frame = st.save(frame, f"{name}/model_frame")
     train = frame.where(F.col("side") == "train")
     encoder = FeatureEncoder(nums, categorical, text_cols, numeric_impute="median",
                              categorical_impute=categorical_impute, scale=True).fit(train)
@@ -163,7 +164,6 @@ def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categ
     if write_predictions:
         write_report(preds, st.path(f"{name}/test_predictions"), single_file=False)
     enc.unpersist()
-    frame.unpersist()
     return st.save(metrics, f"{name}/metrics_table")
 
 
@@ -270,7 +270,7 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
     frame = mf.df.join(folds, "stay_id", "inner").withColumn("side", F.when(F.col("fold") == 0, "test").otherwise("train"))
     train_ids = frame.where(F.col("side") == "train").select("stay_id")
     frame, text_cols = add_text_components(frame, train_ids, text_k) if text_k else (frame, [])
-    frame = frame.persist()
+    frame = st.save(frame, f"{name}/model_frame")
     train = frame.where(F.col("side") == "train")
     numeric = BASE_NUMERIC + mf.block_features + mf.missing_flags
     encoder = FeatureEncoder(numeric, P.CAT8, text_cols, numeric_impute="median", categorical_impute="mode").fit(train)
@@ -331,7 +331,6 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
                 "model_type": type(model).__name__}
         spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite").text(path + "/metadata")
     enc.unpersist()
-    frame.unpersist()
     return st.save(metrics, f"{name}/metrics_table")
 
 
@@ -355,7 +354,7 @@ def survival_experiment(st: RunStore, penalizer: float = 0.1) -> tuple[DataFrame
     """Cox model of time to discharge after day one; returns (metrics row, coefficient table)."""
     spark = st.spark
     mf = build_model_frame(st, "survival", blocks=True)
-    frame = S.split_groups(mf.df, "subject_id", 0.2, SEED).persist()
+    frame = st.save(S.split_groups(mf.df, "subject_id", 0.2, SEED), "survival_experiment/model_frame")
     train = frame.where(F.col("side") == "train")
     numeric = BASE_NUMERIC + mf.block_features + mf.missing_flags
     encoder = FeatureEncoder(numeric, P.CAT8, (), numeric_impute="median", categorical_impute="missing").fit(train)
@@ -386,7 +385,6 @@ def survival_experiment(st: RunStore, penalizer: float = 0.1) -> tuple[DataFrame
         .text(st.path("survival_experiment/models/cox/metadata"))
     write_report(metrics, st.path("survival_experiment/metrics"))
     enc.unpersist()
-    frame.unpersist()
     return st.save(metrics, "survival_experiment/metrics_table"), st.save(coefs, "survival_experiment/coefficients_table")
 
 

@@ -97,7 +97,7 @@ def context_imputed_scaled(context: DataFrame) -> DataFrame:
     cohort = context.where(F.col("los") >= 1)
     model = FeatureEncoder(P.CONTEXT_NUMERIC, P.CAT8, numeric_impute="median", categorical_impute="mode",
                            scale=True).fit(cohort, categories=False)
-    return cohort.select("stay_id", *model.imputed_columns())
+    return cohort.selectExpr("stay_id", *model.imputed_columns())
 
 
 # ---------------------------------------------------------------- jobs
