@@ -164,3 +164,25 @@ def components_wide(long: DataFrame, id_col: str, k: int, prefix: str = "text__s
     """One column per component (for model matrices)."""
     return long.groupBy(id_col).agg(*[F.max(F.when(F.col("component") == c, F.col("value"))).alias(f"{prefix}{c}")
                                       for c in range(1, k + 1)])
+
+
+def loadings_frame(spark, terms: Sequence[str], vectors: np.ndarray) -> DataFrame:
+    """The terms-by-k loadings as a (term, component, loading) table, for storing with a model."""
+    k = vectors.shape[1] if vectors.ndim == 2 else 0
+    rows = [(t, c + 1, float(vectors[i, c])) for i, t in enumerate(terms) for c in range(k)]
+    return spark.createDataFrame(rows, "term string, component int, loading double")
+
+
+def apply_text_model(docs: DataFrame, id_col: str, text_col: str, vocabulary: DataFrame, loadings: DataFrame,
+                     k: int, stop_words: Sequence[str], prefix: str = "text__svd_") -> DataFrame:
+    """Dense text components of new documents from a stored vocabulary and loadings.
+
+    Both stored tables are model-sized (at most the vocabulary size times
+    ``k`` rows) and broadcast; documents without vocabulary terms get 0.
+    """
+    weights = tfidf(term_frequencies(docs, id_col, text_col, stop_words), vocabulary, id_col)
+    scores = (weights.join(F.broadcast(loadings), "term")
+              .groupBy(id_col).agg(*[F.sum(F.when(F.col("component") == c, F.col("weight") * F.col("loading")))
+                                     .alias(f"{prefix}{c}") for c in range(1, k + 1)]))
+    names = [f"{prefix}{c}" for c in range(1, k + 1)]
+    return docs.select(id_col).join(scores, id_col, "left").fillna(0.0, subset=names)

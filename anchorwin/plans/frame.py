@@ -40,6 +40,8 @@ def block_tables(st: RunStore) -> list[DataFrame]:
 def cohort_filter(task: str):
     if task in ("regression", "survival"):
         return F.col("los") >= 1
+    if task == "score":
+        return F.lit(True)
     return C.known("los")
 
 
@@ -71,8 +73,9 @@ def build_model_frame(st: RunStore, task: str = "binary", blocks: bool = True, n
         "binary": {"label": C.binary_class(los)},
         "three_class": {"label": C.three_class(los)},
         "survival": {"duration": los - 1, "event": F.lit(1)},
+        "score": {},
     }[task]
-    return ModelFrame(df.withColumns(targets), feats, flags)
+    return ModelFrame(df.withColumns(targets) if targets else df, feats, flags)
 
 
 def run_model_frame(spark: SparkSession, root: str) -> DataFrame:

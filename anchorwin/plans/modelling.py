@@ -45,12 +45,22 @@ REGRESSION_SCHEMA = "model string, mae_days double, rmse_days double, r2 double,
 
 # ---------------------------------------------------------------- shared steps
 
-def add_text_components(frame: DataFrame, train_ids: DataFrame, k: int) -> tuple[DataFrame, list[str]]:
-    """Fit vocabulary and SVD on training stays' note texts; add ``k`` component columns."""
+def add_text_components(frame: DataFrame, train_ids: DataFrame, k: int,
+                        store_at: str | None = None) -> tuple[DataFrame, list[str]]:
+    """Fit vocabulary and SVD on training stays' note texts; add ``k`` component columns.
+
+    With ``store_at`` the vocabulary and loadings are stored there, so
+    later scoring can compute the same components for new stays.
+    """
     docs = frame.select("stay_id", "rad_text_24h")
     text = NoteText(docs, fit_docs=docs.join(train_ids, "stay_id", "left_semi"))
     fit_weights = text.weights.join(train_ids, "stay_id", "left_semi")
-    comps = TX.components_wide(text.components(k, fit_weights), "stay_id", k)
+    terms, vectors = text.fit_components(k, fit_weights)
+    comps = TX.components_wide(TX.project(text.weights, docs.select("stay_id"), "stay_id", terms, vectors),
+                               "stay_id", k)
+    if store_at:
+        text.vocabulary.select("term", "idf").write.mode("overwrite").parquet(f"{store_at}/vocabulary")
+        TX.loadings_frame(frame.sparkSession, terms, vectors).write.mode("overwrite").parquet(f"{store_at}/loadings")
     names = [f"text__svd_{c}" for c in range(1, k + 1)]
     return frame.join(comps, "stay_id", "left"), names
 
@@ -269,7 +279,8 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
     folds = stratified_patient_folds(st.tables["icu_stays"], label_col).select("stay_id", "fold")
     frame = mf.df.join(folds, "stay_id", "inner").withColumn("side", F.when(F.col("fold") == 0, "test").otherwise("train"))
     train_ids = frame.where(F.col("side") == "train").select("stay_id")
-    frame, text_cols = add_text_components(frame, train_ids, text_k) if text_k else (frame, [])
+    frame, text_cols = (add_text_components(frame, train_ids, text_k, st.path(f"{name}/models/text"))
+                        if text_k else (frame, []))
     frame = st.save(frame, f"{name}/model_frame")
     train = frame.where(F.col("side") == "train")
     numeric = BASE_NUMERIC + mf.block_features + mf.missing_flags
@@ -326,6 +337,7 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
         path = st.path(f"{name}/models/{mname}")
         model.write().overwrite().save(path + "/model")
         meta = {"task": "classification_binary" if task == "binary" else "classification_three_class",
+                "text_components": text_k, "text_model": st.path(f"{name}/models/text") if text_k else None,
                 "target": label_col, "classes": list(classes), "positive_label": classes[0],
                 "feature_columns": [s for s, _ in encoder.slots], "encoder": json.loads(encoder.to_json()),
                 "model_type": type(model).__name__}

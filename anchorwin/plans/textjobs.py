@@ -32,9 +32,15 @@ class NoteText:
         self.weights = TX.tfidf(self.tf, self.vocabulary, "stay_id")
 
     def components(self, k: int, fit_weights: DataFrame | None = None) -> DataFrame:
+        terms, vectors = self.fit_components(k, fit_weights)
+        return TX.project(self.weights, self.docs.select("stay_id"), "stay_id", terms, vectors)
+
+    def fit_components(self, k: int, fit_weights: DataFrame | None = None):
+        """(terms, terms-by-k loadings) of the leading singular directions."""
         terms, vectors, _ = TX.fit_svd(fit_weights if fit_weights is not None else self.weights,
                                        self.vocabulary, "stay_id", k)
-        return TX.project(self.weights, self.docs.select("stay_id"), "stay_id", terms, vectors)
+        self.terms, self.vectors = terms, vectors
+        return terms, vectors
 
 
 def stay_documents(st: RunStore) -> DataFrame:
