@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from anchorwin.operators.ordering import running_sums
+
 from anchorwin.operators.relational import complete_categories, domain_frame
 
 
@@ -82,11 +84,15 @@ def score_counts(df: DataFrame, label: str, score: str, group: Sequence[str] = (
 
 
 def roc_auc(df: DataFrame, label: str, score: str, group: Sequence[str] = ()) -> DataFrame:
-    """Exact ROC area per group; tied scores count half. Null with one class only."""
+    """Exact ROC area per group; tied scores count half. Null with one class only.
+
+    Rows are reduced to one per distinct score; the negatives below each
+    score are a distributed running sum, so no group runs in one task.
+    """
     counts = score_counts(df, label, score, group)
-    w = (Window.partitionBy(*group) if group else Window.partitionBy(F.lit(1))).orderBy(score)
-    below = F.coalesce(F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    pairs = counts.withColumn("__wins", F.col("pos") * (below + 0.5 * F.col("neg")))
+    run = running_sums(counts, list(group), [F.col(score).asc()], ["neg"], prefix="__cum_")
+    below = F.col("__cum_neg") - F.col("neg")
+    pairs = run.withColumn("__wins", F.col("pos") * (below + 0.5 * F.col("neg")))
     agg = pairs.groupBy(*group).agg(F.sum("__wins").alias("w"), F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return agg.select(*group, F.when((F.col("P") > 0) & (F.col("N") > 0),
                                      F.col("w") / (F.col("P") * F.col("N"))).alias("auc"))
@@ -97,29 +103,32 @@ def roc_curve(df: DataFrame, label: str, score: str, group: Sequence[str] = ())
 
     A point between two neighbours is dropped when the positive and
     negative increments before and after it are equal, since it then lies
-    on the straight line between them.
+    on the straight line between them. Cumulative counts and point numbers
+    are distributed running sums over descending scores; the next point is
+    found with an equi-join on (group, index).
     """
-    counts = score_counts(df, label, score, group)
-    part = Window.partitionBy(*group) if group else Window.partitionBy(F.lit(1))
-    w = part.orderBy(F.desc(score))
-    c = (counts.withColumn("cp", F.sum("pos").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-         .withColumn("cn", F.sum("neg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-         .withColumn("P", F.sum("pos").over(part)).withColumn("N", F.sum("neg").over(part))
-         .withColumn("__i", F.row_number().over(w))
-         .withColumn("__m", F.count(F.lit(1)).over(part))
-         .withColumn("__np", F.lead("pos").over(w)).withColumn("__nn", F.lead("neg").over(w)))
-    inner_redundant = (F.col("__i") > 1) & (F.col("__i") < F.col("__m")) & \
+    counts = score_counts(df, label, score, group).withColumn("one", F.lit(1))
+    c = running_sums(counts, list(group), [F.col(score).desc()], ["pos", "neg", "one"], prefix="__c_")
+    totals = counts.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("__m"))
+    c = c.join(totals, [*group], "inner") if group else c.crossJoin(F.broadcast(totals))
+    nxt = c.select(*[F.col(g).alias(f"__ng{i}") for i, g in enumerate(group)],
+                   (F.col("__c_one") - 1).alias("__ni"), F.col("pos").alias("__np"), F.col("neg").alias("__nn"))
+    cond = [F.col("__c_one") == F.col("__ni"), *[F.col(g).eqNullSafe(F.col(f"__ng{i}")) for i, g in enumerate(group)]]
+    c = c.join(nxt, cond, "left")
+    inner_redundant = (F.col("__c_one") > 1) & (F.col("__c_one") < F.col("__m")) & \
         (F.col("__np") == F.col("pos")) & (F.col("__nn") == F.col("neg"))
     kept = c.where(~inner_redundant)
     pts = kept.select(*group, F.col(score).cast("double").alias("threshold"),
-                      F.when(F.col("N") > 0, F.col("cn") / F.col("N")).otherwise(F.lit(0.0)).alias("fpr"),
-                      F.when(F.col("P") > 0, F.col("cp") / F.col("P")).otherwise(F.lit(0.0)).alias("tpr"))
-    pts = pts.withColumn("point", F.row_number().over(
-        (Window.partitionBy(*group) if group else Window.partitionBy(F.lit(1))).orderBy(F.desc("threshold"))).cast("int"))
+                      F.when(F.col("N") > 0, F.col("__c_neg") / F.col("N")).otherwise(F.lit(0.0)).alias("fpr"),
+                      F.when(F.col("P") > 0, F.col("__c_pos") / F.col("P")).otherwise(F.lit(0.0)).alias("tpr"),
+                      F.lit(1).alias("one"))
+    pts = running_sums(pts, list(group), [F.col("threshold").desc()], ["one"], prefix="__p_") \
+        .withColumn("point", F.col("__p_one").cast("int"))
     origin = counts.select(*group).distinct().select(
         *group, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"),
         F.lit(0).alias("point"))
-    return origin.unionByName(pts).select(*group, "point", "threshold", "fpr", "tpr")
+    return origin.unionByName(pts.select(*group, "threshold", "fpr", "tpr", "point")) \
+        .select(*group, "point", "threshold", "fpr", "tpr")
 
 
 def quantile_edges(df: DataFrame, col: str, probs: Sequence[float]) -> list[float]:

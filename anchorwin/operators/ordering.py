@@ -73,3 +73,35 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], order_col:
     joined = local.join(offsets, cond, "inner")
     return joined.select(*[F.col(c) for c in df.columns],
                          (F.col("__local") + F.col("__off")).alias(name), F.col(f"{name}_count"))
+
+
+def running_sums(df: DataFrame, group_cols: Sequence[str], order: Sequence, sums: Sequence[str],
+                 prefix: str = "cum_", num_partitions: int | None = None) -> DataFrame:
+    """Running totals of ``sums`` within each group along ``order``, without a one-task window.
+
+    ``order`` holds sort expressions (columns, ``F.desc(...)``); rows that tie
+    on them should have been reduced to one row first. The rows are
+    range-partitioned on ``(group, order)``; every partition sums its own
+    rows with a window keyed by the partition, and the totals of earlier
+    partitions (one small row per partition and group) are added back
+    through a size-checked broadcast.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(o) if isinstance(o, str) else o for o in order]
+    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order) \
+        .withColumn("__pid", F.spark_partition_id())
+    local_w = Window.partitionBy("__pid", *group_cols).orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumns({f"__l_{c}": F.sum(c).over(local_w) for c in sums})
+    totals = ranged.groupBy("__pid", *group_cols).agg(*[F.sum(c).alias(f"__t_{c}") for c in sums])
+    before = (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(1))) \
+        .orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", *[F.col(g).alias(f"__og{i}") for i, g in enumerate(group_cols)],
+                            *[F.coalesce(F.sum(f"__t_{c}").over(before), F.lit(0)).alias(f"__o_{c}") for c in sums])
+    offsets = bounded_broadcast(offsets.withColumnRenamed("__pid", "__opid"), OFFSETS_MAX_ROWS)
+    cond = [F.col("__pid") == F.col("__opid"),
+            *[F.col(g).eqNullSafe(F.col(f"__og{i}")) for i, g in enumerate(group_cols)]]
+    joined = local.join(offsets, cond, "inner")
+    return joined.select(*[F.col(c) for c in df.columns],
+                         *[(F.col(f"__l_{c}") + F.col(f"__o_{c}")).alias(f"{prefix}{c}") for c in sums])
