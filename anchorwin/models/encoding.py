@@ -49,7 +49,9 @@ def sql_literal(value) -> str:
 class FeatureEncoder:
     """Fit on training rows; transform any rows into a ``features`` vector.
 
-    ``numeric_impute`` is 'median' (exact training median) or None (the
+    ``numeric_impute`` is 'median' (exact training median), 'approx_median'
+    (``percentile_approx``, whose memory does not grow with the distinct
+    values of a column, for very large training tables) or None (the
     caller filled nulls already); ``categorical_impute`` is 'mode' (most
     frequent training value, smallest on ties) or a constant such as
     'missing'. Numeric columns that are all null in training are dropped.
@@ -70,13 +72,14 @@ class FeatureEncoder:
         num = [f"CAST({quote(c)} AS DOUBLE)" for c in self.numeric]
         if self.numeric:
             aggs = []
+            med = "percentile_approx({}, 0.5, 100000)" if self.numeric_impute == "approx_median" else "median({})"
             for i, c in enumerate(num):
-                aggs += [f"median({c}) AS m{i}", f"count({c}) AS n{i}"]
+                aggs += [f"{med.format(c)} AS m{i}", f"count({c}) AS n{i}"]
             row = train.selectExpr(*aggs).first()
             for i, c in enumerate(self.numeric):
                 if row[f"n{i}"] == 0:
                     st.dropped.append(c)
-                st.numeric_fill[c] = row[f"m{i}"] if self.numeric_impute == "median" else None
+                st.numeric_fill[c] = row[f"m{i}"] if self.numeric_impute in ("median", "approx_median") else None
         kept = [c for c in self.numeric if c not in st.dropped]
         if kept and self.scale:
             filled = [_filled_numeric(c, st.numeric_fill[c]) for c in kept]

@@ -105,3 +105,33 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order: Sequence, sums
     joined = local.join(offsets, cond, "inner")
     return joined.select(*[F.col(c) for c in df.columns],
                          *[(F.col(f"__l_{c}") + F.col(f"__o_{c}")).alias(f"{prefix}{c}") for c in sums])
+
+
+def grouped_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, probs: Sequence[float],
+                      names: Sequence[str]) -> DataFrame:
+    """Exact quantiles (linear interpolation, as ``percentile``) per group.
+
+    ``percentile`` keeps every distinct value of a group in one aggregation
+    buffer. Here each non-null value gets its position within its group from
+    the range-partitioned ordering, and only the values at the two positions
+    around each quantile are picked out with a partial (map-side) maximum,
+    so a very large group is never held by one task. Groups without
+    non-null values are absent.
+    """
+    v = df.select(*group_cols, F.col(value).cast("double").alias("__v")) \
+        .where(F.col("__v").isNotNull() & ~F.isnan(F.col("__v")))
+    pos = positions_within_groups(v, list(group_cols), "__v", name="__pos")
+    h = [(F.col("__pos_count") - 1) * F.lit(float(p)) for p in probs]
+    aggs = [F.max("__pos_count").alias("__n")]
+    for i, hp in enumerate(h):
+        aggs += [F.max(F.when(F.col("__pos") == F.floor(hp) + 1, F.col("__v"))).alias(f"__lo{i}"),
+                 F.max(F.when(F.col("__pos") == F.ceil(hp) + 1, F.col("__v"))).alias(f"__hi{i}")]
+    agg = pos.groupBy(*group_cols).agg(*aggs)
+    out = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        position = (F.col("__n") - 1) * F.lit(float(p))
+        lower, upper = F.floor(position), F.ceil(position)
+        out.append(F.when(lower == upper, F.col(f"__lo{i}"))
+                   .otherwise((upper - position) * F.col(f"__lo{i}") + (position - lower) * F.col(f"__hi{i}"))
+                   .alias(name))
+    return agg.select(*group_cols, *out)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from anchorwin.functions import columns as C
-from anchorwin.operators.ordering import positions_within_groups
+from anchorwin.operators.ordering import grouped_quantiles, positions_within_groups
 from anchorwin.operators.relational import complete_categories, domain_frame, top_values
 from anchorwin.plans import feature_jobs as FJ
 from anchorwin.plans import features as FT
@@ -33,6 +33,16 @@ def quartile_cols(value: str, prefix: str = "") -> list:
     return [pct.alias(f"{prefix}__q")]
 
 
+def _join_groups(left: DataFrame, right: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Left join on group columns where a null group matches a null group."""
+    if not group_cols:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(g).alias(f"__g{i}") for i, g in enumerate(group_cols)],
+                     *[c for c in right.columns if c not in group_cols])
+    cond = [F.col(g).eqNullSafe(F.col(f"__g{i}")) for i, g in enumerate(group_cols)]
+    return left.join(r, cond, "left").drop(*[f"__g{i}" for i in range(len(group_cols))])
+
+
 def box_stats_by(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
     """n, quartiles (linear interpolation) and 1.5-IQR whiskers per group.
 
@@ -41,11 +51,9 @@ def box_stats_by(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFr
     second conditional aggregation finds the extreme values inside the
     fences.
     """
-    q = df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-    q = q.select(*group_cols, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"),
-                 F.col("__q")[2].alias("q3"))
+    counts = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
+    quart = grouped_quantiles(df, group_cols, value, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    q = _join_groups(counts, quart, group_cols).select(*group_cols, "n", "q1", "median", "q3")
     iqr = F.col("q3") - F.col("q1")
     fenced = df.join(q.select(*group_cols, "q1", "q3"), list(group_cols), "inner")
     whiskers = fenced.groupBy(*group_cols).agg(
@@ -59,11 +67,9 @@ def box_stats_by(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFr
 def describe_outcome(stays: DataFrame) -> DataFrame:
     """Count, mean, quartiles, 90th percentile and maximum of the stay length."""
     los = _known_los(stays)
-    pct = F.percentile(F.col("los"), F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75, 0.9)]))
-    return los.agg(F.count(F.lit(1)).alias("n"), F.avg("los").alias("mean_los"), pct.alias("__p"),
-                   F.max("los").alias("max_los")) \
-        .select("n", "mean_los", F.col("__p")[0].alias("p25"), F.col("__p")[1].alias("median"),
-                F.col("__p")[2].alias("p75"), F.col("__p")[3].alias("p90"), "max_los")
+    totals = los.agg(F.count(F.lit(1)).alias("n"), F.avg("los").alias("mean_los"), F.max("los").alias("max_los"))
+    quant = grouped_quantiles(los, [], "los", [0.25, 0.5, 0.75, 0.9], ["p25", "median", "p75", "p90"])
+    return _join_groups(totals, quant, []).select("n", "mean_los", "p25", "median", "p75", "p90", "max_los")
 
 
 OUTCOME_GROUPINGS = ["age_bucket", "gender", "first_careunit", "admission_type", "admission_location", "note_bucket"]
@@ -78,8 +84,10 @@ def outcome_by_group(stays: DataFrame, patients: DataFrame, notes: DataFrame) ->
             .join(buckets, "stay_id", "left"))
     long = base.select("los", *[F.col(g).cast("string").alias(g) for g in OUTCOME_GROUPINGS]) \
         .unpivot(["los"], OUTCOME_GROUPINGS, "grouping", "group_value")
-    return long.groupBy("grouping", "group_value").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("los").alias("mean_los"), F.median("los").alias("median_los"))
+    stats = long.groupBy("grouping", "group_value").agg(F.count(F.lit(1)).alias("n"), F.avg("los").alias("mean_los"))
+    medians = grouped_quantiles(long, ["grouping", "group_value"], "los", [0.5], ["median_los"])
+    return _join_groups(stats, medians, ["grouping", "group_value"]).select(
+        "grouping", "group_value", "n", "mean_los", "median_los")
 
 
 def class_distribution(stays: DataFrame) -> DataFrame:
@@ -160,11 +168,12 @@ def density_by_group(stays: DataFrame, patients: DataFrame, grid: int = 100) ->
             .select(age_b.alias("age_bucket"), "r").where(F.col("age_bucket").isNotNull()))
     stats = base.groupBy("age_bucket").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("r").alias("s"), F.min("r").alias("lo"),
-        F.max("r").alias("hi"), F.count_distinct("r").alias("distinct"),
-        F.percentile(F.col("r"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-    stats = stats.where(F.col("distinct") >= 2).select(
+        F.max("r").alias("hi"))
+    quart = grouped_quantiles(base, ["age_bucket"], "r", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    # At least two distinct values: the range is not empty.
+    stats = stats.where(F.col("hi") > F.col("lo")).join(quart, "age_bucket").select(
         "age_bucket", (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"), "lo", "hi",
-        F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
+        "q1", "median", "q3")
     points = stats.select("age_bucket", "h", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("point"))
     points = points.withColumn("x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(grid - 1))
     # At most ``grid`` points per age band (four bands): a bounded broadcast.

@@ -77,3 +77,19 @@ def test_first_step_at_or_above_matches_a_linear_search(spark):
     for i, v in enumerate(values):
         want = None if v is None else next((t for t, h in steps if h >= v), None)
         assert got[i] == want, (v, got[i], want)
+
+
+def test_grouped_quantiles_match_numpy_with_a_hot_and_a_null_group(spark):
+    from anchorwin.operators.ordering import grouped_quantiles
+
+    rng = np.random.default_rng(11)
+    rows = [("hot", float(v)) for v in np.round(rng.exponential(2.0, 600), 1)]     # ties and a large group
+    rows += [("small", float(v)) for v in rng.normal(size=7)] + [(None, 1.0), (None, 4.0), ("one", 3.0)]
+    rows += [("hot", None), ("hot", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r["g"]: [r[f"q{i}"] for i in range(len(probs))]
+           for r in grouped_quantiles(df, ["g"], "v", probs, [f"q{i}" for i in range(len(probs))]).collect()}
+    for g in ["hot", "small", None, "one"]:
+        vals = np.array([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
+        assert got[g] == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12), g
