@@ -17,6 +17,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anchorwin.operators.cleaning import column_medians
+
 
 @dataclass
 class EncoderState:
@@ -69,17 +71,17 @@ class FeatureEncoder:
     def fit(self, train: DataFrame, categories: bool = True) -> "EncoderModel":
         """Learn fills, scales and (unless ``categories`` is False) category lists."""
         st = EncoderState(self.numeric, self.categorical, self.text, scale=self.scale)
-        num = [f"CAST({quote(c)} AS DOUBLE)" for c in self.numeric]
-        if self.numeric:
-            aggs = []
-            med = "percentile_approx({}, 0.5, 100000)" if self.numeric_impute == "approx_median" else "median({})"
-            for i, c in enumerate(num):
-                aggs += [f"{med.format(c)} AS m{i}", f"count({c}) AS n{i}"]
-            row = train.selectExpr(*aggs).first()
-            for i, c in enumerate(self.numeric):
-                if row[f"n{i}"] == 0:
-                    st.dropped.append(c)
-                st.numeric_fill[c] = row[f"m{i}"] if self.numeric_impute in ("median", "approx_median") else None
+        if self.numeric and self.numeric_impute == "approx_median":
+            num = [f"CAST({quote(c)} AS DOUBLE)" for c in self.numeric]
+            row = train.selectExpr(*[f"percentile_approx({c}, 0.5, 100000) AS m{i}" for i, c in enumerate(num)]).first()
+            medians = {c: row[f"m{i}"] for i, c in enumerate(self.numeric)}
+        elif self.numeric:
+            # Exact medians without holding a whole column in one task.
+            medians = column_medians(train, self.numeric)
+        for c in self.numeric:
+            if medians[c] is None:
+                st.dropped.append(c)
+            st.numeric_fill[c] = medians[c] if self.numeric_impute in ("median", "approx_median") else None
         kept = [c for c in self.numeric if c not in st.dropped]
         if kept and self.scale:
             filled = [_filled_numeric(c, st.numeric_fill[c]) for c in kept]

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anchorwin.operators.ordering import grouped_quantiles
+
 
 def mask_out_of_range(df: DataFrame, bounds: Mapping[str, tuple[float, float]]) -> DataFrame:
     """Null every listed column whose value lies outside ``[lo, hi]`` (bounds valid)."""
@@ -61,6 +63,18 @@ def fill_median(df: DataFrame, cols: Sequence[str], reference: DataFrame | None
 
 
 def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
-    """Exact median of each column (mean of the two middle values when even)."""
-    row = df.agg(*[F.median(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    return {c: row[f"m{i}"] for i, c in enumerate(cols)}
+    """Exact median of each column (mean of the two middle values when even).
+
+    The columns are stacked into one long (column, value) table and the
+    medians come from the distributed grouped quantiles, so no task holds a
+    whole column. Only one number per column reaches the driver; a column
+    without values gives None.
+    """
+    if not cols:
+        return {}
+    names = [f"__m{i}" for i in range(len(cols))]
+    wide = df.selectExpr(*[f"CAST(`{c}` AS DOUBLE) AS {n}" for c, n in zip(cols, names)])
+    long = wide.unpivot([], names, "__col", "__val")
+    rows = grouped_quantiles(long, ["__col"], "__val", [0.5], ["median"]).collect()
+    found = {r["__col"]: r["median"] for r in rows}
+    return {c: found.get(n) for c, n in zip(cols, names)}
