@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anchorwin.operators.ordering import running_sums
+from anchorwin.operators.ordering import grouped_quantiles, running_sums
 
 from anchorwin.operators.relational import complete_categories, domain_frame
 
@@ -132,9 +132,10 @@ def roc_curve(df: DataFrame, label: str, score: str, group: Sequence[str] = ())
 
 
 def quantile_edges(df: DataFrame, col: str, probs: Sequence[float]) -> list[float]:
-    """Exact quantiles (linear interpolation) of ``col``, one aggregation."""
-    row = df.agg(F.percentile(F.col(col), F.array(*[F.lit(float(p)) for p in probs])).alias("e")).first()
-    return list(row["e"] or [])
+    """Exact quantiles (linear interpolation) of ``col``, without a one-task buffer."""
+    names = [f"q{i}" for i in range(len(probs))]
+    rows = grouped_quantiles(df, [], col, list(probs), names).collect()
+    return [rows[0][n] for n in names] if rows else []
 
 
 def edges_below(value: Column, edges: Sequence[float]) -> Column:

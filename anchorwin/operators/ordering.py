@@ -131,7 +131,8 @@ def grouped_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, prob
     for i, (p, name) in enumerate(zip(probs, names)):
         position = (F.col("__n") - 1) * F.lit(float(p))
         lower, upper = F.floor(position), F.ceil(position)
-        out.append(F.when(lower == upper, F.col(f"__lo{i}"))
+        # Equal neighbours give that value exactly (no rounding from interpolation).
+        out.append(F.when((lower == upper) | (F.col(f"__lo{i}") == F.col(f"__hi{i}")), F.col(f"__lo{i}"))
                    .otherwise((upper - position) * F.col(f"__lo{i}") + (position - lower) * F.col(f"__hi{i}"))
                    .alias(name))
     return agg.select(*group_cols, *out)

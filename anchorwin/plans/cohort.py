@@ -28,11 +28,6 @@ def _known_los(stays: DataFrame) -> DataFrame:
     return stays.where(C.known("los"))
 
 
-def quartile_cols(value: str, prefix: str = "") -> list:
-    pct = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return [pct.alias(f"{prefix}__q")]
-
-
 def _join_groups(left: DataFrame, right: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     """Left join on group columns where a null group matches a null group."""
     if not group_cols:
@@ -186,12 +181,14 @@ def density_by_group(stays: DataFrame, patients: DataFrame, grid: int = 100) ->
         .select("age_bucket", "point", "x", "density", "q1", "median", "q3")
 
 
-def _crosstab(stays: DataFrame, col: str, value_expr, n_expr, min_count: int, top: int, out_name: str):
+def _crosstab(stays: DataFrame, col: str, value_of, n_expr, min_count: int, top: int, out_name: str):
+    """Cells of the top units by the top values of ``col``; ``value_of(rows, keys)`` gives ``__v`` per cell."""
     spark = stays.sparkSession
     units = top_values(stays, "first_careunit", top)
     others = top_values(stays, col, top)
-    cells = (stays.where(F.col("first_careunit").isin(units) & F.col(col).isin(others))
-             .groupBy("first_careunit", col).agg(n_expr.alias("n"), value_expr.alias("__v")))
+    keys = ["first_careunit", col]
+    rows = stays.where(F.col("first_careunit").isin(units) & F.col(col).isin(others))
+    cells = rows.groupBy(*keys).agg(n_expr.alias("n")).join(value_of(rows, keys), keys, "left")
     domain = domain_frame(spark, {"first_careunit": units, col: others})
     out = complete_categories(cells, domain, ["first_careunit", col], {"n": 0})
     return out.select("first_careunit", col, F.col("n").cast("bigint").alias("n"),
@@ -202,15 +199,19 @@ def _crosstab(stays: DataFrame, col: str, value_expr, n_expr, min_count: int, to
 
 def crosstab_median(stays: DataFrame, min_count: int = 75, top: int = 6) -> DataFrame:
     """Median stay length for the top units by top admission types; small cells null."""
-    return _crosstab(stays, "admission_type", F.median(F.when(C.known("los"), F.col("los"))),
-                     F.count_if(C.known("los")), min_count, top, "median_los")
+    def medians(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return grouped_quantiles(rows, keys, "los", [0.5], ["__v"])
+
+    return _crosstab(stays, "admission_type", medians, F.count_if(C.known("los")), min_count, top, "median_los")
 
 
 def crosstab_rate(stays: DataFrame, min_count: int = 75, top: int = 6) -> DataFrame:
     """Percent of stays under one day for the top units by top admission locations."""
     short = F.coalesce(F.col("los") < 1, F.lit(False)) & ~F.coalesce(F.isnan(F.col("los")), F.lit(False))
-    return _crosstab(stays, "admission_location", F.lit(100.0) * F.avg(short.cast("double")),
-                     F.count(F.lit(1)), min_count, top, "short_pct")
+    def rates(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg((F.lit(100.0) * F.avg(short.cast("double"))).alias("__v"))
+
+    return _crosstab(stays, "admission_location", rates, F.count(F.lit(1)), min_count, top, "short_pct")
 
 
 def flag_coverage(notes_features: DataFrame, stays: DataFrame) -> DataFrame:
@@ -293,8 +294,10 @@ def class_profile(stays: DataFrame, blocks: Sequence[DataFrame]) -> DataFrame:
         if c not in base.columns:
             base = base.withColumn(c, F.lit(None).cast("double"))
     filled = fill_median(base, CLASS_PROFILE_FEATURES)
-    med = filled.groupBy("class").agg(*[F.median(F.col(c).cast("double")).alias(c) for c in CLASS_PROFILE_FEATURES])
-    long = med.unpivot(["class"], CLASS_PROFILE_FEATURES, "feature", "median")
+    values = filled.select("class", *[F.col(c).cast("double").alias(c) for c in CLASS_PROFILE_FEATURES]) \
+        .unpivot(["class"], CLASS_PROFILE_FEATURES, "feature", "value")
+    medians = grouped_quantiles(values, ["feature", "class"], "value", [0.5], ["median"])
+    long = values.select("feature", "class").distinct().join(medians, ["feature", "class"], "left")
     return zscore_within_group(long, ["feature"], "median").select("feature", "class", "median", "z")
 
 

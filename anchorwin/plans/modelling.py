@@ -28,6 +28,7 @@ from anchorwin.functions import columns as C
 from anchorwin.models.cox import CoxModel, fit_cox
 from anchorwin.models.encoding import EncoderModel, FeatureEncoder
 from anchorwin.operators import evaluation as EV
+from anchorwin.operators.ordering import grouped_quantiles
 from anchorwin.operators import splits as S
 from anchorwin.operators import survival as SV
 from anchorwin.operators import text as TX
@@ -143,7 +144,7 @@ def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categ
     results, preds = [], te.select("stay_id", "days")
     for kind, model_name, params in models:
         if kind == "median":
-            med = tr.agg(F.median("days")).first()[0]
+            med = grouped_quantiles(tr, [], "days", [0.5], ["m"]).first()["m"]
             p = te.withColumn("prediction", F.lit(float(med)))
             results.append(regression_scores(p, model_name, log_scale=False))
             preds = preds.join(p.select("stay_id", F.col("prediction").alias(f"pred_{model_name}")), "stay_id")
