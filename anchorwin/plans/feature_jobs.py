@@ -31,6 +31,11 @@ def _vitals(st: RunStore) -> DataFrame:
     return FT.vital_features(t["chartevents"], t["d_items"], t["icu_stays"])
 
 
+def build_vital_features(spark: SparkSession, root: str) -> DataFrame:
+    """First-day vital summaries as a lazy plan over the raw tables, nothing stored."""
+    return _vitals(RunStore(spark, root))
+
+
 def run_vital_features(spark: SparkSession, root: str) -> DataFrame:
     """First-day vital summaries; also stores the stay table with them attached."""
     st = RunStore(spark, root)
