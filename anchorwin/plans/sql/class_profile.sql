@@ -1,0 +1,43 @@
+-- Median of ten first-day features in each three-class stay group (nulls first filled with
+-- the feature's median over all stays with a known length), standardised across the classes.
+WITH v AS /*include:vital_features_clean*/,
+lab AS /*include:lab_features*/,
+inp AS /*include:input_features*/,
+outp AS /*include:output_features*/,
+rx AS /*include:prescription_features*/,
+pr AS /*include:procedure_features*/,
+nf AS /*include:note_features*/,
+base AS (
+  SELECT s.stay_id,
+         CASE WHEN s.los < 2 THEN 'short' WHEN s.los <= 5 THEN 'medium' ELSE 'long' END AS class,
+         CAST(v.heart_rate_mean AS DOUBLE) AS heart_rate_mean, CAST(v.resp_rate_mean AS DOUBLE) AS resp_rate_mean,
+         CAST(v.spo2_min AS DOUBLE) AS spo2_min, CAST(lab.lab_creat_max AS DOUBLE) AS lab_creat_max,
+         CAST(lab.lab_wbc_max AS DOUBLE) AS lab_wbc_max, CAST(inp.input_total_ml_24h AS DOUBLE) AS input_total_ml_24h,
+         CAST(outp.output_total_ml_24h AS DOUBLE) AS output_total_ml_24h,
+         CAST(rx.rx_order_count_24h AS DOUBLE) AS rx_order_count_24h,
+         CAST(pr.proc_event_count_24h AS DOUBLE) AS proc_event_count_24h,
+         CAST(nf.rad_note_count_24h AS DOUBLE) AS rad_note_count_24h
+  FROM icu_stays s
+  LEFT JOIN v ON s.stay_id = v.stay_id LEFT JOIN lab ON s.stay_id = lab.stay_id
+  LEFT JOIN inp ON s.stay_id = inp.stay_id LEFT JOIN outp ON s.stay_id = outp.stay_id
+  LEFT JOIN rx ON s.stay_id = rx.stay_id LEFT JOIN pr ON s.stay_id = pr.stay_id
+  LEFT JOIN nf ON s.stay_id = nf.stay_id
+  WHERE s.los IS NOT NULL AND NOT isnan(s.los)
+),
+long AS (
+  SELECT stay_id, class, feature, value FROM base UNPIVOT INCLUDE NULLS (
+    value FOR feature IN (heart_rate_mean, resp_rate_mean, spo2_min, lab_creat_max, lab_wbc_max,
+                          input_total_ml_24h, output_total_ml_24h, rx_order_count_24h,
+                          proc_event_count_24h, rad_note_count_24h))
+),
+fills AS (SELECT feature, median(value) AS fill FROM long GROUP BY feature),
+meds AS (
+  SELECT l.feature, l.class, median(coalesce(l.value, f.fill)) AS median
+  FROM long l JOIN fills f ON l.feature = f.feature
+  GROUP BY l.feature, l.class
+)
+SELECT feature, class, median,
+       CASE WHEN stddev_pop(median) OVER (PARTITION BY feature) > 0
+            THEN (median - avg(median) OVER (PARTITION BY feature)) / stddev_pop(median) OVER (PARTITION BY feature)
+            ELSE 0.0 END AS z
+FROM meds
