@@ -93,3 +93,13 @@ def test_grouped_quantiles_match_numpy_with_a_hot_and_a_null_group(spark):
     for g in ["hot", "small", None, "one"]:
         vals = np.array([v for k, v in rows if k == g and v is not None and not math.isnan(v)])
         assert got[g] == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12), g
+
+
+def test_sides_depend_only_on_the_patient_and_seed(spark, sf001):
+    stays = read_table(spark, sf001, "icu_stays")
+    full = {r["stay_id"]: r["side"] for r in splits.patient_holdout_split(stays).collect()}
+    subset = stays.where("stay_id % 3 = 0").repartition(7)
+    part = {r["stay_id"]: r["side"] for r in splits.patient_holdout_split(subset).collect()}
+    assert part and all(full[k] == v for k, v in part.items())
+    other_seed = {r["stay_id"]: r["side"] for r in splits.patient_holdout_split(stays, seed=7).collect()}
+    assert other_seed != full
