@@ -375,7 +375,7 @@ def survival_experiment(st: RunStore, penalizer: float = 0.1) -> tuple[DataFrame
     slots = [s for s, src in encoder.slots if not (s.startswith("num__") and encoder.state.stds.get(src, 0.0) == 0.0)]
     enc = encoder.transform_array(frame, ["stay_id", "subject_id", "duration", "event", "side"], "x", slots).persist()
     tr, te = enc.where(F.col("side") == "train"), enc.where(F.col("side") == "test")
-    model = fit_cox(tr, "x", slots, penalizer=penalizer, partitions=4)
+    model = fit_cox(tr, "x", slots, penalizer=penalizer)
     scored = enc.withColumn("hazard", model.partial_hazard("x"))
     c_train = SV.concordance_index(scored.where(F.col("side") == "train"), "duration", "hazard", "event")
     c_test = SV.concordance_index(scored.where(F.col("side") == "test"), "duration", "hazard", "event")
