@@ -103,3 +103,17 @@ def test_sides_depend_only_on_the_patient_and_seed(spark, sf001):
     assert part and all(full[k] == v for k, v in part.items())
     other_seed = {r["stay_id"]: r["side"] for r in splits.patient_holdout_split(stays, seed=7).collect()}
     assert other_seed != full
+
+
+def test_scoring_adaptation_and_missing_column_list(spark):
+    from anchorwin.plans.scoring import ABNORMAL_FINDING_FLAGS, MissingColumnsError, adapt_for_scoring
+
+    # made-up first-day rows: one with a null flag, one with every flag 0
+    cols = ["stay_id", "sbp_mean", "dbp_mean", *ABNORMAL_FINDING_FLAGS]
+    rows = [(1, 120.0, 60.0, None, 0, 0, 1, 0, 0, 0), (2, 90.0, 45.0, 0, 0, 0, 0, 0, 0, 0)]
+    df = spark.createDataFrame(rows, cols)
+    got = {r["stay_id"]: (r["map_mean_24h"], r["abnormal_radiology_flag_24h"]) for r in adapt_for_scoring(df).collect()}
+    assert got == {1: (80.0, 1), 2: (60.0, 0)}
+    with pytest.raises(MissingColumnsError) as err:
+        adapt_for_scoring(df.drop("dbp_mean", "kw_edema_24h"))
+    assert err.value.missing == ["dbp_mean", "kw_edema_24h"]
