@@ -1,0 +1,21 @@
+-- Rows, distinct stays, repeated stay keys and stay coverage of the seven first-day feature tables.
+WITH v AS /*include:vital_features*/,
+lab AS /*include:lab_features*/,
+inp AS /*include:input_features*/,
+outp AS /*include:output_features*/,
+rx AS /*include:prescription_features*/,
+pr AS /*include:procedure_features*/,
+nf AS /*include:note_features*/,
+total AS (SELECT count(*) AS n FROM icu_stays),
+parts AS (
+  SELECT 'vital_features' AS table_name, count(*) AS rows, count(DISTINCT stay_id) AS distinct_stays FROM v
+  UNION ALL SELECT 'lab_features', count(*), count(DISTINCT stay_id) FROM lab
+  UNION ALL SELECT 'input_features', count(*), count(DISTINCT stay_id) FROM inp
+  UNION ALL SELECT 'output_features', count(*), count(DISTINCT stay_id) FROM outp
+  UNION ALL SELECT 'prescription_features', count(*), count(DISTINCT stay_id) FROM rx
+  UNION ALL SELECT 'procedure_features', count(*), count(DISTINCT stay_id) FROM pr
+  UNION ALL SELECT 'note_features', count(*), count(DISTINCT stay_id) FROM nf
+)
+SELECT table_name, rows, distinct_stays, rows - distinct_stays AS duplicate_keys,
+       100.0 * distinct_stays / greatest(n, 1) AS stays_covered_pct
+FROM parts, total
