@@ -18,6 +18,8 @@ from anchorwin.operators.relational import bounded_broadcast
 
 BITS = 4  # kept of each minimum
 MAX_IDS_TO_BROADCAST = 2_000_000
+SMALL_BUCKET = 16
+BLOCK_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -101,10 +103,15 @@ def equal_codes(a: str, b: str, minima: int) -> Column:
     return F.expr(f"{minima} - aggregate(zip_with({a}, {b}, (x, y) -> bit_count(({folded}) & {ones}L)), 0, (n, x) -> n + x)")
 
 
+def _texts(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, text) of the documents that ``ids`` names."""
+    wanted = bounded_broadcast(ids.distinct(), MAX_IDS_TO_BROADCAST)
+    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).join(wanted, "id")
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, rule: NearDuplicateRule) -> DataFrame:
     """The candidate pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = bounded_broadcast(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), MAX_IDS_TO_BROADCAST)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).join(wanted, "id")
+    texts = _texts(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), id_col, text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, kept = None, None
@@ -124,6 +131,49 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, ru
             .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
 
 
+def _joined_in_blocks(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:
+    """Links (a, b) that join groups inside large buckets.
+
+    ``members`` has band, rows (of the bucket), id, component_id, codes and text. A
+    bucket is cut into blocks and each task compares two of them. It passes
+    over pairs whose groups are already one, also by a link it has just found,
+    so it returns fewer links than it has documents.
+    """
+    blocks = F.ceil(F.col("rows") / BLOCK_ROWS).cast("int")
+    dealt = (members.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids, of = group["id"].to_numpy(), group["component_id"].to_numpy().copy()
+        codes = np.stack(group["codes"].to_numpy()).view(U64)
+        ones, links = U64(sum(1 << i for i in range(0, 64, BITS))), []
+        sets = list(shingle_sets(group["text"].combine_chunks(), rule.shingle_words))
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        words = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        values, counts = np.unique(of, return_counts=True)
+        for i in np.flatnonzero(of != values[counts.argmax()]):  # all but the largest group's
+            apart = codes ^ codes[i]
+            for k in range(1, BITS):
+                apart = apart | ((codes ^ codes[i]) >> U64(k))
+            equal = rule.minima - np.bitwise_count(apart & ones).sum(axis=1, dtype=np.int64)
+            near = np.flatnonzero((equal >= rule.least_matches) & (of != of[i]))
+            if not len(near):
+                continue
+            own = np.zeros(len(words), bool)
+            own[words[starts[i]:starts[i] + sizes[i]]] = True
+            both = np.add.reduceat(own[words], starts, dtype=np.int64)[near]
+            for j in near[100 * both >= rule.percent * (sizes[near] + sizes[i] - both)]:
+                if of[i] != of[j]:
+                    links.append((ids[i], ids[j]))
+                    of[of == of[i]] = of[j]
+        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return (dealt.select("band", "low", "high", "id", "component_id", "codes", "text")
+            .groupBy("band", "low", "high").applyInArrow(run, "a long, b long"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar wording.
@@ -136,10 +186,11 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Documents with equal sets are first reduced to one. Documents that share a
     band key are candidates. In each bucket all are compared with its smallest
     id; where that leaves several groups in a bucket, the members outside the
-    largest group are compared with the members of the other groups. So a
-    bucket of n copies costs about n comparisons, while no pair of a bucket
-    that could join two groups is left out. A candidate's similarity is first
-    estimated from the packed codes, then confirmed on both full sets.
+    largest group are compared with the members of the other groups, in large
+    buckets block by block. So a bucket of n copies costs about n comparisons,
+    while no pair of a bucket that could join two groups is left out. A
+    candidate's similarity is first estimated from the packed codes, then
+    confirmed on both full sets.
     """
     signed = stored(signatures(docs, id_col, text_col, rule), "signatures")
     sets = stored(signed.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_a", "set_b", "n_shingles")
@@ -161,13 +212,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .select("band", "id", F.coalesce("component_id", "id").alias("component_id")))
     sizes = grouped.groupBy("band", "component_id").agg(F.count(F.lit(1)).alias("n"))
     open_buckets = (sizes.groupBy("band").agg(F.max_by("component_id", F.struct("n", "component_id")).alias("main"),
-                                              F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups"))
+                                              F.count(F.lit(1)).alias("groups"), F.sum("n").alias("rows")).where("groups > 1").drop("groups"))
     still_open = stored(grouped.join(open_buckets, "band"), "open-buckets")
-    outside = still_open.where("component_id != main").select("band", F.col("id").alias("a"), F.col("component_id").alias("of_a"))
-    others = still_open.select("band", F.col("id").alias("b"), F.col("component_id").alias("of_b"), "main")
+    small = still_open.where(F.col("rows") <= SMALL_BUCKET)
+    outside = small.where("component_id != main").select("band", F.col("id").alias("a"), F.col("component_id").alias("of_a"))
+    others = small.select("band", F.col("id").alias("b"), F.col("component_id").alias("of_b"), "main")
     rest = similar(outside.join(others, "band").where("of_a != of_b AND (of_b = main OR a < b)")
                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
-    groups = connected_components(links.unionByName(rest))
+    large = still_open.where(F.col("rows") > SMALL_BUCKET).drop("main")
+    in_blocks = stored(_joined_in_blocks(large.join(sets.select("id", "codes"), "id").join(_texts(docs, large.select("id"), id_col, text_col), "id"), rule), "similar")
+    groups = connected_components(links.unionByName(rest).unionByName(in_blocks))
 
     by_set = (sets.select("set_a", "set_b", "n_shingles", F.col("id").alias("first_id"))
               .join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
