@@ -13,6 +13,7 @@ from anchorwin.session import scratch_path
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+PREALLOCATE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 MAX_IDS_TO_BROADCAST = 2_000_000
 
 
@@ -38,14 +39,16 @@ def remember(arriving: DataFrame, state_dir: str) -> None:
     same folder goes on from there, so new documents meet all earlier ones.
     """
     spark = arriving.sparkSession
-    before = spark.conf.get(PROVIDER)
+    before = {name: spark.conf.get(name) for name in (PROVIDER, PREALLOCATE)}
     spark.conf.set(PROVIDER, ROCKSDB)
+    spark.conf.set(PREALLOCATE, "false")  # else each partition takes megabytes of disk, however small its state
     try:
         (arriving.groupBy("text_sha256").agg(F.max(F.struct("id", "locator")).alias("newest"), F.count(F.lit(1)).alias("group_size"))
          .writeStream.format("noop").outputMode("update").option("checkpointLocation", state_dir)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def remembered(spark: SparkSession, state_dir: str) -> DataFrame:
