@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorwin.llm.tokenize import TextEncoder
+from anchorwin.llm.tokenize import text_encoder
 
 CONTEXTS = (256, 512, 1024, 2048, 4096)
 STEP_TOKENS = 1 << 18
@@ -112,7 +112,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
     so nothing is shuffled and no task holds more than that and one document.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, end_id)
+        encoder = text_encoder(tokenizer, end_id)
         packer = SequencePacker(contexts, TaskContext.get().partitionId() << 40)
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
         names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "context", "step_id"]

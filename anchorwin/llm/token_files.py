@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from anchorwin.llm.tokenize import TextEncoder
+from anchorwin.llm.tokenize import text_encoder
 from anchorwin.operators.relational import bounded_broadcast
 
 BLOCK_IDS = 1 << 16
@@ -43,7 +43,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     ``part``. Parts follow each other in id order.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer, end_id)
+        encoder = text_encoder(tokenizer, end_id)
         bits = max(encoder.tokenizer.get_vocab_size() - 1, end_id, 1).bit_length()
         part, block, first = TaskContext.get().partitionId(), 0, 0
         docs, starts, texts = [], [0], []

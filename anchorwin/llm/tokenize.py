@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+from array import array
 
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
 MAX_KNOWN = 300_000
@@ -12,10 +14,11 @@ MAX_KNOWN = 300_000
 class TextEncoder:
     """Encode texts with a tokenizer file of the ``tokenizers`` library.
 
-    These tokenizers never join what a single space between two words parts.
-    So a text is cut at such spaces and each different word is encoded once;
-    the ids equal those of the whole text. They come as little-endian unsigned
-    32-bit integers in bytes, followed by ``end_id``.
+    For tokenizers that never join what a single space between two words
+    parts, as byte-level and word-end BPE. The text is cut at such spaces and
+    each different word is encoded once; the ids equal those of the whole
+    text. They come as little-endian unsigned 32-bit integers in bytes,
+    followed by ``end_id``.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -23,18 +26,35 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.end = end_id.to_bytes(4, "little")
+        self.end = array("I", [end_id]).tobytes()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [b"".join(i.to_bytes(4, "little") for i in e.ids) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, text: str | None) -> bytes:
-        first, *words = WORD_BREAK.split(text or "")
-        new = [w for w in set(words) if w not in self.known]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > MAX_KNOWN:
+            self.known, self.older = {}, self.known
+        new = [w for w in words if w not in self.known]
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        new = [w for w in new if w not in self.older]
         if new:
-            if len(self.known) + len(new) > MAX_KNOWN:
-                self.known.clear()
-                new = list(set(words))
             self.known.update(zip(new, self._encoded([" " + w for w in new])))
+
+    def encode(self, text: str | None) -> bytes:
+        first, *words = (text or "").split(" ")
+        different = set(words)
+        new = [w for w in different if w not in self.known]
+        if new or not first or first[-1].isspace():
+            if not all(w and not w[0].isspace() and not w[-1].isspace() for w in (first, *new)):
+                first, *words = WORD_BREAK.split(text or "")  # some space stands beside another
+                different = set(words)
+            self._learn(different)
         return b"".join([*self._encoded([first]), *map(self.known.__getitem__, words), self.end])
+
+
+@functools.lru_cache(maxsize=1)
+def text_encoder(path: str, end_id: int) -> TextEncoder:
+    """The encoder of this Python process; later tasks go on with the words that it knows."""
+    return TextEncoder(path, end_id)
