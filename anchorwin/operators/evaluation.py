@@ -110,12 +110,14 @@ def roc_curve(df: DataFrame, label: str, score: str, group: Sequence[str] = ())
     counts = score_counts(df, label, score, group).withColumn("one", F.lit(1))
     c = running_sums(counts, list(group), [F.col(score).desc()], ["pos", "neg", "one"], prefix="__c_")
     totals = counts.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"), F.count(F.lit(1)).alias("__m"))
-    c = c.join(totals, [*group], "inner") if group else c.crossJoin(F.broadcast(totals))
+    totals = totals.withColumnsRenamed({g: f"__tg{i}" for i, g in enumerate(group)})
+    same = [F.col(g).eqNullSafe(F.col(f"__tg{i}")) for i, g in enumerate(group)]
+    c = c.join(totals, same, "inner") if group else c.crossJoin(F.broadcast(totals))
     nxt = c.select(*[F.col(g).alias(f"__ng{i}") for i, g in enumerate(group)],
                    (F.col("__c_one") - 1).alias("__ni"), F.col("pos").alias("__np"), F.col("neg").alias("__nn"))
     cond = [F.col("__c_one") == F.col("__ni"), *[F.col(g).eqNullSafe(F.col(f"__ng{i}")) for i, g in enumerate(group)]]
     c = c.join(nxt, cond, "left")
-    inner_redundant = (F.col("__c_one") > 1) & (F.col("__c_one") < F.col("__m")) & \
+    inner_redundant = (F.col("__c_one") < F.col("__m")) & \
         (F.col("__np") == F.col("pos")) & (F.col("__nn") == F.col("neg"))
     kept = c.where(~inner_redundant)
     pts = kept.select(*group, F.col(score).cast("double").alias("threshold"),

@@ -1,46 +1,29 @@
-"""Positions in a sorted order without sending a whole group to one task.
+"""Positions and running totals in a sorted order without sending a whole group to one task.
 
 A window such as ``row_number() OVER (PARTITION BY unit ORDER BY los)``
 runs each group in a single task, and a window without a partition runs
 the whole table in one. Here the rows are range-partitioned on
-``(group, order)`` instead, so a large group spans many partitions; each
-task numbers its rows locally, the per-partition counts (one small row per
-partition and group) give offsets, and the offsets are added back.
+``(group, order)`` instead, so a large group spans many partitions. They are
+stored with the number of their partition, so that all later steps see the
+same boundaries. A window numbers or sums the rows of each partition, and the
+totals of the earlier partitions (one small row per partition and group) are
+added.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from anchorwin.operators.relational import bounded_broadcast
+from anchorwin.sources.scratch import stored
 
 # Offsets tables above this many rows are joined with a shuffle instead of a broadcast.
 OFFSETS_MAX_ROWS = 2_000_000
 
 
-def _local_positions(group_cols: Sequence[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key, counter = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(__local=pd.Series(dtype="int64"))
-                continue
-            keys = list(pdf[group_cols].itertuples(index=False, name=None)) if group_cols else [()] * len(pdf)
-            local = []
-            for k in keys:
-                if k != last_key:
-                    last_key, counter = k, 0
-                counter += 1
-                local.append(counter)
-            yield pdf.assign(__local=pd.Series(local, index=pdf.index, dtype="int64"))
-    return run
-
-
 def positions_within_groups(df: DataFrame, group_cols: Sequence[str], order_col: str,
                             name: str = "position", num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row within its group, ordered by ``order_col``.
@@ -49,30 +32,13 @@ def positions_within_groups(df: DataFrame, group_cols: Sequence[str], order_col:
     Also adds ``<name>_count``, the group size. Nulls in ``order_col`` sort
     first.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*group_cols, order_col]
-    sorted_df = (df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys])
-                 .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in keys])
-                 .withColumn("__pid", F.spark_partition_id()))
-    schema = T.StructType(sorted_df.schema.fields + [T.StructField("__local", T.LongType(), False)])
-    local = sorted_df.mapInPandas(_local_positions(list(group_cols)), schema)
-    counts = local.groupBy("__pid", *group_cols).agg(F.count(F.lit(1)).alias("__cnt"))
-    # One row per partition and group: small, and bounded by partitions + groups.
-    w = Window.partitionBy(*[F.col(g) for g in group_cols]).orderBy("__pid") if group_cols \
-        else Window.orderBy("__pid")
-    offsets = (counts.withColumn("__off", F.sum("__cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)))
-               .withColumn(f"{name}_count", F.sum("__cnt").over(
-                   (Window.partitionBy(*group_cols) if group_cols else Window.partitionBy(F.lit(1)))))
-               .fillna({"__off": 0})
-               .drop("__cnt"))
-    renames = {"__pid": "__opid", **{g: f"__og{i}" for i, g in enumerate(group_cols)}}
-    offsets = bounded_broadcast(offsets.withColumnsRenamed(renames), OFFSETS_MAX_ROWS)
-    cond = [F.col("__pid") == F.col("__opid"),
-            *[F.col(g).eqNullSafe(F.col(f"__og{i}")) for i, g in enumerate(group_cols)]]
-    joined = local.join(offsets, cond, "inner")
-    return joined.select(*[F.col(c) for c in df.columns],
-                         (F.col("__local") + F.col("__off")).alias(name), F.col(f"{name}_count"))
+    ordered = df.withColumns({"__one": F.lit(1).cast("long"), "__tie": F.rand(7)})  # so equal values may span partitions
+    counted = running_sums(ordered, group_cols, [F.col(order_col).asc_nulls_first(), F.col("__tie")], ["__one"], "__at", num_partitions)
+    sizes = counted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(f"{name}_count"))
+    sizes = bounded_broadcast(sizes.withColumnsRenamed({g: f"__sg{i}" for i, g in enumerate(group_cols)}), OFFSETS_MAX_ROWS)
+    same = [F.col(g).eqNullSafe(F.col(f"__sg{i}")) for i, g in enumerate(group_cols)]
+    joined = counted.join(sizes, same, "inner") if same else counted.crossJoin(sizes)  # one row without groups
+    return joined.select(*[F.col(c) for c in df.columns], F.col("__at__one").alias(name), F.col(f"{name}_count"))
 
 
 def running_sums(df: DataFrame, group_cols: Sequence[str], order: Sequence, sums: Sequence[str],
@@ -89,8 +55,8 @@ def running_sums(df: DataFrame, group_cols: Sequence[str], order: Sequence, sums
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order) \
-        .withColumn("__pid", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(n, *[F.col(g) for g in group_cols], *order)
+                    .withColumn("__pid", F.spark_partition_id()), "ranges")
     local_w = Window.partitionBy("__pid", *group_cols).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumns({f"__l_{c}": F.sum(c).over(local_w) for c in sums})
@@ -112,20 +78,23 @@ def grouped_quantiles(df: DataFrame, group_cols: Sequence[str], value: str, prob
     """Exact quantiles (linear interpolation, as ``percentile``) per group.
 
     ``percentile`` keeps every distinct value of a group in one aggregation
-    buffer. Here each non-null value gets its position within its group from
-    the range-partitioned ordering, and only the values at the two positions
-    around each quantile are picked out with a partial (map-side) maximum,
-    so a very large group is never held by one task. Groups without
-    non-null values are absent.
+    buffer. Here equal values are first counted, so a value that most rows
+    share is one row; running totals of the counts then show which values
+    stand around each quantile. Groups without non-null values are absent.
     """
     v = df.select(*group_cols, F.col(value).cast("double").alias("__v")) \
         .where(F.col("__v").isNotNull() & ~F.isnan(F.col("__v")))
-    pos = positions_within_groups(v, list(group_cols), "__v", name="__pos")
-    h = [(F.col("__pos_count") - 1) * F.lit(float(p)) for p in probs]
-    aggs = [F.max("__pos_count").alias("__n")]
-    for i, hp in enumerate(h):
-        aggs += [F.max(F.when(F.col("__pos") == F.floor(hp) + 1, F.col("__v"))).alias(f"__lo{i}"),
-                 F.max(F.when(F.col("__pos") == F.ceil(hp) + 1, F.col("__v"))).alias(f"__hi{i}")]
+    counts = v.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    upto = running_sums(counts, group_cols, ["__v"], ["__c"], "__upto")
+    sizes = upto.groupBy(*group_cols).agg(F.sum("__c").alias("__n"))
+    sizes = bounded_broadcast(sizes.withColumnsRenamed({g: f"__sg{i}" for i, g in enumerate(group_cols)}), OFFSETS_MAX_ROWS)
+    same = [F.col(g).eqNullSafe(F.col(f"__sg{i}")) for i, g in enumerate(group_cols)]
+    pos = upto.join(sizes, same, "inner") if same else upto.crossJoin(sizes)
+    aggs = [F.first("__n").alias("__n")]
+    for i, p in enumerate(probs):
+        h = (F.col("__n") - 1) * F.lit(float(p))
+        aggs += [F.min(F.when(F.col("__upto__c") > F.floor(h), F.col("__v"))).alias(f"__lo{i}"),
+                 F.min(F.when(F.col("__upto__c") > F.ceil(h), F.col("__v"))).alias(f"__hi{i}")]
     agg = pos.groupBy(*group_cols).agg(*aggs)
     out = []
     for i, (p, name) in enumerate(zip(probs, names)):

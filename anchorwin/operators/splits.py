@@ -38,19 +38,14 @@ def stratified_group_folds(df: DataFrame, group_col: str, label_col: str, classe
                            k: int = 5, seed: int = 42, name: str = "fold") -> DataFrame:
     """Class-balanced folds that never split a group.
 
-    Groups are sorted into profiles by their vector of class counts. Inside
-    a profile, groups are ordered by a seeded hash and dealt to folds in
-    turn from a hashed starting fold, so every fold receives the same mix
-    of profiles (to within one group each), which balances both the sizes
-    and the class shares. Positions inside a profile come from the
-    range-partitioned ordering helper, so a large profile is not handled
-    by a single task.
+    Groups are sorted by their vector of class counts and then by a seeded
+    hash, and dealt to the folds in turn. The turn goes on from one vector to
+    the next, so every fold gets about the same number of each kind of group,
+    rare ones included.
     """
     counts = df.groupBy(group_col).agg(*[F.count_if(F.col(label_col) == F.lit(c)).alias(f"__n{i}")
                                          for i, c in enumerate(classes)])
-    profile = F.concat_ws(",", *[F.col(f"__n{i}").cast("string") for i in range(len(classes))])
-    groups = counts.select(group_col, profile.alias("__profile"), hash_unit([group_col], seed).alias("__h"))
-    pos = positions_within_groups(groups, ["__profile"], "__h", name="__pos")
-    start = F.pmod(F.xxhash64(F.lit(int(seed)), F.col("__profile")), F.lit(k))
-    folds = pos.select(group_col, F.pmod(F.col("__pos") - 1 + start, F.lit(k)).cast("int").alias(name))
+    profile = F.struct(*[F.col(f"__n{i}") for i in range(len(classes))], hash_unit([group_col], seed).alias("h"))
+    pos = positions_within_groups(counts.select(group_col, profile.alias("__profile")), [], "__profile", name="__pos")
+    folds = pos.select(group_col, F.pmod(F.col("__pos") - 1, F.lit(k)).cast("int").alias(name))
     return df.join(folds, group_col, "inner")

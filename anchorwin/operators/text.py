@@ -117,7 +117,7 @@ def fit_svd(weights: DataFrame, vocabulary: DataFrame, id_col: str, k: int) -> t
     terms, index = _indexed(vocabulary)
     dim = len(terms)
     if dim == 0:
-        return terms, np.zeros((0, 0)), np.zeros(0)
+        return terms, np.zeros((0, k)), np.zeros(k)
     rows = (weights.join(F.broadcast(index), "term").select(F.col(id_col).alias("__id"), "__j", "weight")
             .repartition(F.col("__id")).sortWithinPartitions("__id"))
     # Each task adds up x x' over the documents it holds; one document's terms are
@@ -135,7 +135,8 @@ def fit_svd(weights: DataFrame, vocabulary: DataFrame, id_col: str, k: int) -> t
     for c in range(vecs.shape[1]):
         if vecs[np.argmax(np.abs(vecs[:, c])), c] < 0:
             vecs[:, c] = -vecs[:, c]
-    return terms, vecs, np.sqrt(np.clip(vals[order], 0.0, None))
+    missing = max(0, k - dim)  # a small vocabulary has no more directions; the rest is zero
+    return terms, np.pad(vecs, ((0, 0), (0, missing))), np.pad(np.sqrt(np.clip(vals[order], 0.0, None)), (0, missing))
 
 
 def project(weights: DataFrame, ids: DataFrame, id_col: str, terms: Sequence[str], vectors: np.ndarray) -> DataFrame:

@@ -86,7 +86,7 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 def lab_value_parse(labevents: DataFrame) -> DataFrame:
     """Parse the free-text result next to the stored number and compare them."""
-    text = F.trim(F.col("value"))
+    text = F.btrim(F.col("value"), F.lit(" \t\n\v\f\r"))
     parsed = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     a, b = F.col("value_parsed"), F.col("valuenum")
     close = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))

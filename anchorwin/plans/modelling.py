@@ -39,7 +39,8 @@ from anchorwin.plans.textjobs import NoteText
 from anchorwin.sources.sinks import write_report
 
 SEED = 42
-FOREST_DEPTH = 12
+FOREST_DEPTH = 30  # the most that Spark allows; the leaf size ends the growth before
+TREE_BINS = 255
 
 REGRESSION_SCHEMA = "model string, mae_days double, rmse_days double, r2 double, rank int"
 
@@ -156,10 +157,11 @@ def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categ
         elif kind == "forest":
             est = RandomForestRegressor(featuresCol="features", labelCol="y_log", numTrees=params["trees"],
                                         minInstancesPerNode=params["min_leaf"], featureSubsetStrategy="all",
-                                        maxDepth=FOREST_DEPTH, seed=SEED)
+                                        maxDepth=FOREST_DEPTH, maxBins=TREE_BINS, seed=SEED)
         elif kind == "gbt":
             est = GBTRegressor(featuresCol="features", labelCol="y_log", maxIter=params["rounds"], stepSize=0.05,
-                               maxDepth=3, minInstancesPerNode=params["min_leaf"], seed=SEED)
+                               maxDepth=3, maxBins=TREE_BINS, minInstancesPerNode=params["min_leaf"],
+                               seed=SEED)
         else:
             raise ValueError(kind)
         model = est.fit(tr)
@@ -298,7 +300,7 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
                                                   standardization=False, maxIter=3000).fit(tr),
         "random_forest": RandomForestClassifier(featuresCol="features", labelCol="label_idx", weightCol="weight",
                                                 numTrees=trees, minInstancesPerNode=min_leaf,
-                                                featureSubsetStrategy="sqrt", maxDepth=FOREST_DEPTH, seed=SEED).fit(tr),
+                                                featureSubsetStrategy="sqrt", maxDepth=FOREST_DEPTH, maxBins=TREE_BINS, seed=SEED).fit(tr),
     }
     majority = train.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()["label"]
     scored = {"majority": te.select("stay_id", "label", F.lit(majority).alias("pred"), F.lit(None).cast("double").alias("p_short"))}

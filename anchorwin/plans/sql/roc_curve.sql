@@ -20,7 +20,7 @@ r AS (
 ),
 k AS (
   SELECT first_careunit, score, cp, cn, p_all, n_all FROM r
-  WHERE NOT (i > 1 AND i < m AND np = pos AND nn = neg)
+  WHERE NOT (i < m AND np = pos AND nn = neg)
 )
 SELECT first_careunit, 0 AS point, CAST(NULL AS DOUBLE) AS threshold, 0.0 AS fpr, 0.0 AS tpr
 FROM c GROUP BY first_careunit

@@ -40,7 +40,7 @@ def get_spark(master: str = "local[*]", app_name: str = "anchorwin",
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

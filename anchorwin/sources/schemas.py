@@ -69,4 +69,4 @@ OPTIONAL_TABLES = ("chartevents", "labevents", "inputevents", "outputevents",
                    "prescriptions", "procedureevents", "icu_radiology_notes")
 
 # Tables whose text may span lines inside quotes when stored as CSV.
-MULTILINE_TABLES = ("icu_radiology_notes",)
+MULTILINE_TABLES = ("icu_radiology_notes", "d_items", "d_labitems", "labevents", "prescriptions")

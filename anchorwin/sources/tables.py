@@ -45,9 +45,9 @@ def _try_parquet(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _try_csv(spark: SparkSession, path: str, multiline: bool) -> DataFrame | None:
-    reader = spark.read.option("header", "true").option("inferSchema", "false")
+    reader = spark.read.option("header", "true").option("inferSchema", "false").option("escape", '"')
     if multiline:
-        reader = reader.option("multiLine", "true").option("escape", '"')
+        reader = reader.option("multiLine", "true")
     try:
         df = reader.csv(path)
     except AnalysisException as err:
