@@ -7,9 +7,9 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anchorwin.llm.scratch import stored, written
 from anchorwin.operators.relational import bounded_broadcast
 from anchorwin.session import scratch_path
+from anchorwin.sources.scratch import stored, written
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,7 +39,7 @@ def remember(arriving: DataFrame, state_dir: str) -> None:
     same folder goes on from there, so new documents meet all earlier ones.
     """
     spark = arriving.sparkSession
-    before = {name: spark.conf.get(name) for name in (PROVIDER, PREALLOCATE)}
+    before = {name: spark.conf.get(name, None) for name in (PROVIDER, PREALLOCATE)}
     spark.conf.set(PROVIDER, ROCKSDB)
     spark.conf.set(PREALLOCATE, "false")  # else each partition takes megabytes of disk, however small its state
     try:
@@ -48,7 +48,7 @@ def remember(arriving: DataFrame, state_dir: str) -> None:
          .trigger(availableNow=True).start().awaitTermination())
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def remembered(spark: SparkSession, state_dir: str) -> DataFrame:
