@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from anchorwin.operators.relational import bounded_broadcast
 from anchorwin.session import scratch_path
-from anchorwin.sources.scratch import stored, written
+from anchorwin.sources.scratch import stored
 
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,21 +30,23 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                        F.input_file_name().alias("locator"))
 
 
-def remember(arriving: DataFrame, state_dir: str) -> None:
-    """Add a stream of fingerprints to the state kept in ``state_dir``, which never expires.
+def remember(prints: DataFrame, state_dir: str) -> None:
+    """Stream new fingerprints into the state kept in ``state_dir``, which never expires.
 
     The state has one entry per digest: how many documents had it, the largest
     id among them and where that document's text is. It lives in RocksDB on
     the executors' disks and is saved to ``state_dir``. A later call with the
     same folder goes on from there, so new documents meet all earlier ones.
     """
-    spark = arriving.sparkSession
+    spark = prints.sparkSession
+    prints.write.mode("append").parquet(f"{state_dir}/arrived")
+    arriving = spark.readStream.schema(prints.schema).parquet(f"{state_dir}/arrived")
     before = {name: spark.conf.get(name, None) for name in (PROVIDER, PREALLOCATE)}
     spark.conf.set(PROVIDER, ROCKSDB)
     spark.conf.set(PREALLOCATE, "false")  # else each partition takes megabytes of disk, however small its state
     try:
         (arriving.groupBy("text_sha256").agg(F.max(F.struct("id", "locator")).alias("newest"), F.count(F.lit(1)).alias("group_size"))
-         .writeStream.format("noop").outputMode("update").option("checkpointLocation", state_dir)
+         .writeStream.format("noop").outputMode("update").option("checkpointLocation", f"{state_dir}/seen")
          .trigger(availableNow=True).start().awaitTermination())
     finally:
         for name, value in before.items():
@@ -53,7 +55,7 @@ def remember(arriving: DataFrame, state_dir: str) -> None:
 
 def remembered(spark: SparkSession, state_dir: str) -> DataFrame:
     """The state as a table: text_sha256, keep_id, locator, group_size."""
-    state = spark.read.format("statestore").load(state_dir)
+    state = spark.read.format("statestore").load(f"{state_dir}/seen")
     newest, count = [f"value.`{c}`" for c in state.schema["value"].dataType.names]
     return state.select("key.text_sha256", F.expr(f"{newest}.id").alias("keep_id"),
                         F.expr(f"{newest}.locator").alias("locator"), F.expr(count).alias("group_size"))
@@ -73,11 +75,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups are made anew from the texts themselves.
     """
     spark = docs.sparkSession
-    found = fingerprints(docs, id_col, text_col)
-    path = written(found, "fingerprints")
-    prints = spark.read.schema(found.schema).parquet(path)
+    prints = stored(fingerprints(docs, id_col, text_col), "fingerprints")
     state_dir = state_dir or scratch_path(spark, "seen-texts")
-    remember(spark.readStream.schema(found.schema).parquet(path), state_dir)
+    remember(prints, state_dir)
     grouped = stored(prints.drop("locator").join(remembered(spark, state_dir), "text_sha256"), "exact-groups")
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), normalised(F.col(text_col)).alias("text"))
