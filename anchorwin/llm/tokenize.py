@@ -8,7 +8,7 @@ import re
 from array import array
 
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
-MAX_KNOWN = 300_000
+MAX_KNOWN = 600_000
 
 
 class TextEncoder:
