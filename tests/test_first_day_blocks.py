@@ -105,4 +105,4 @@ def test_every_block_has_one_row_per_stay(spark, root):
 
 def test_class_profile_takes_medians_over_the_blocks(spark, root):
     profile = {r["feature"]: r for r in cohort.run_class_profile(spark, root).collect()}  # both stays are in one class
-    assert len(profile) == 10 and {r["class"] for r in profile.values()} == {"short"}
+    assert len(profile) == 10 and {r["class"] for r in profile.values()} == {"medium"}  # two days is not short here
