@@ -50,13 +50,12 @@ def vital_columns() -> list[str]:
     return [f"{v}_{s}" for v in P.VITALS for s in P.VITAL_STATS]
 
 
-def vital_features(chartevents: DataFrame, d_items: DataFrame, stays: DataFrame) -> DataFrame:
-    """Min, max and mean of six vitals over each stay's first 24 hours.
+def vital_readings(chartevents: DataFrame, d_items: DataFrame, stays: DataFrame) -> DataFrame:
+    """Single vital-sign readings (``vital``, ``v``) of each stay's first 24 hours.
 
     Events must match the stay on subject, admission and stay, fall in
     ``[intime, intime + 24h)`` and not after ``outtime``. Readings of the
-    item labelled exactly 'Temperature Fahrenheit' are converted to
-    Celsius. One row per stay with at least one kept reading.
+    item labelled exactly 'Temperature Fahrenheit' are converted to Celsius.
     """
     items = bounded_broadcast(vital_item_map(d_items).select("itemid", "vital", "is_fahrenheit"),
                               DICTIONARY_MAX_ROWS)
@@ -66,7 +65,15 @@ def vital_features(chartevents: DataFrame, d_items: DataFrame, stays: DataFrame)
     ev = ev.withColumn("v", F.when(F.col("is_fahrenheit") == 1,
                                    (F.col("valuenum") - F.lit(32.0)) * F.lit(5.0) / F.lit(9.0))
                        .otherwise(F.col("valuenum")))
-    kept = join_point_window(ev, stays, STAY_KEYS, "charttime")
+    return join_point_window(ev, stays, STAY_KEYS, "charttime")
+
+
+def vital_features(chartevents: DataFrame, d_items: DataFrame, stays: DataFrame) -> DataFrame:
+    """Min, max and mean of six vitals over each stay's first 24 hours.
+
+    One row per stay with at least one reading that ``vital_readings`` keeps.
+    """
+    kept = vital_readings(chartevents, d_items, stays)
     aggs = []
     for vital in P.VITALS:
         hit = F.col("vital") == F.lit(vital)
