@@ -77,6 +77,21 @@ def classification_summary(df: DataFrame, label: str, prediction: str, classes:
             "per_class": {r["class"]: r.asDict() for r in rows}}
 
 
+def classification_report(summary: dict) -> list[tuple]:
+    """Rows (label, precision, recall, f1, support) of a ``classification_summary``.
+
+    One per class, then 'accuracy' and the plain and support-weighted means.
+    """
+    classes = list(summary["per_class"].values())
+    n = sum(c["support"] for c in classes)
+    rows = [(c["class"], c["precision"], c["recall"], c["f1"], c["support"]) for c in classes]
+    means = []
+    for name, weights in (("macro avg", [1] * len(classes)), ("weighted avg", [c["support"] for c in classes])):
+        total = sum(weights)
+        means.append((name, *[sum(w * c[m] for w, c in zip(weights, classes)) / total if total else 0.0 for m in ("precision", "recall", "f1")], n))
+    return [*rows, ("accuracy", *[summary["accuracy"]] * 3, n), *means]
+
+
 def score_counts(df: DataFrame, label: str, score: str, group: Sequence[str] = ()) -> DataFrame:
     """Positives and negatives per group and distinct score (the reduced ranking table)."""
     return df.groupBy(*group, score).agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from anchorwin.plans import features as FT
 from anchorwin.plans import presets as P
 from anchorwin.plans.store import RunStore
-from anchorwin.sources.sinks import cohort_fingerprint, fingerprint, load_or_build
+from anchorwin.sources.sinks import fingerprint, load_or_build
 from anchorwin.sources.tables import TableMissingError
 
 
@@ -135,12 +135,12 @@ NOTE_RULES = {"patterns": P.NOTE_PATTERNS, "horizon_hours": P.HORIZON_HOURS,
 def build_note_features(st: RunStore) -> DataFrame:
     """Note features for every stay, reusing the stored table when it still fits.
 
-    The stored table is reused only when its fingerprint (the flag rules,
-    window and the exact cohort of stays) matches; otherwise it is rebuilt.
+    The stored table is reused only when its fingerprint (the flag rules, the
+    window and the state of the source files) matches; otherwise it is rebuilt.
     """
     t = st.tables
     stays = t["icu_stays"]
-    fp = fingerprint({"rules": NOTE_RULES, "cohort": cohort_fingerprint(stays), "root": st.root})
+    fp = fingerprint({"rules": NOTE_RULES, "sources": st.source_state(), "root": st.root})
     return load_or_build(st.spark, st.path("note_features"),
                          lambda: FT.note_features(t["icu_radiology_notes"], stays), fp)
 

@@ -101,14 +101,23 @@ def elastic_net(train: DataFrame, label: str, alpha: float, l1_ratio: float, max
 
 
 def grouped_importances(model, encoder: EncoderModel) -> list[tuple[str, float]]:
-    """Impurity importance per source column; all text slots form one group."""
-    imp = model.featureImportances.toArray()
-    groups: dict[str, float] = {}
-    for (slot, source), v in zip(encoder.slots, imp):
+    """Impurity importance per source column, unused ones included; all text slots form one group."""
+    groups = dict.fromkeys([*encoder.state.numeric, *encoder.state.categorical], 0.0)
+    for (_, source), v in zip(encoder.slots, model.featureImportances.toArray()):
+        source = "radiology_text" if source == "text" else source
         groups[source] = groups.get(source, 0.0) + float(v)
     return sorted(groups.items(), key=lambda kv: (-kv[1], kv[0]))
 
 
+def save_importances(st: RunStore, name: str, model, encoder: EncoderModel) -> None:
+    """Store a forest's importances per source column and, as CSV, per encoded feature."""
+    rows = [(source, v, i) for i, (source, v) in enumerate(grouped_importances(model, encoder), 1)]
+    grouped = st.save(st.spark.createDataFrame(rows, "source_column string, importance double, rank int"), f"{name}/importances_table")
+    write_report(grouped, st.path(f"{name}/importances"))
+    slots = [(slot, float(v)) for (slot, _), v in zip(encoder.slots, model.featureImportances.toArray())]
+    write_report(st.spark.createDataFrame(slots, "feature string, importance double"), st.path(f"{name}/feature_importances"))
+
+
 # ---------------------------------------------------------------- regression
 
 def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categorical: Sequence[str],
@@ -122,7 +131,7 @@ def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categ
     'ridge', 'elastic_net', 'forest', 'gbt'. Targets are ``log(1 + days)``;
     metrics are in days after ``exp(p) - 1`` clipped at 0.
     """
-    spark = st.spark
+    spark, sources = st.spark, st.source_state()
     mf = mf or build_model_frame(st, "regression", blocks=blocks)
     frame = mf.df
     nums = list(numeric) + (mf.block_features + mf.missing_flags if with_block_flags else [])
@@ -169,15 +178,15 @@ def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categ
         results.append(regression_scores(p, model_name))
         preds = preds.join(p.select("stay_id", F.expm1("prediction").alias(f"pred_{model_name}")), "stay_id")
         if importances and kind == "forest":
-            rows = grouped_importances(model, encoder)
-            write_report(spark.createDataFrame(rows, "source string, importance double"),
-                         st.path(f"{name}/importances_{model_name}"))
+            save_importances(st, name, model, encoder)
     metrics = ranked(spark, results, REGRESSION_SCHEMA, order or [F.asc("mae_days")])
     write_report(metrics, st.path(f"{name}/metrics"))
     if write_predictions:
         write_report(preds, st.path(f"{name}/test_predictions"), single_file=False)
     enc.unpersist()
-    return st.save(metrics, f"{name}/metrics_table")
+    stored = st.save(metrics, f"{name}/metrics_table")
+    st.finish(name, sources)
+    return stored
 
 
 CONTEXT_CATS = [*P.CAT8, "icu_admit_weekend", "has_rad_24h"]
@@ -258,6 +267,7 @@ def run_text_models_experiment(spark: SparkSession, root: str) -> DataFrame:
 
 BINARY_SCHEMA = ("model string, accuracy double, precision_short double, recall_short double, f1_short double, "
                  "macro_f1 double, weighted_f1 double, roc_auc_short double, rank int")
+REPORT_SCHEMA = "model string, label string, precision double, recall double, f1 double, support bigint"
 THREE_SCHEMA = "model string, accuracy double, macro_f1 double, weighted_f1 double, rank int"
 
 
@@ -275,7 +285,7 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
     """Majority, logistic and forest classifiers on all first-day features, fold 0 held out."""
     from anchorwin.plans.splits import stratified_patient_folds
 
-    spark = st.spark
+    spark, sources = st.spark, st.source_state()
     name = "binary_experiment" if task == "binary" else "three_class_experiment"
     mf = build_model_frame(st, task, blocks=True)
     label_col = "binary_class" if task == "binary" else "three_class"
@@ -295,12 +305,12 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
     tr, te = enc.where(F.col("side") == "train"), enc.where(F.col("side") == "test")
     family = "binomial" if len(classes) == 2 else "multinomial"
     fitted = {
-        "logistic_regression": LogisticRegression(featuresCol="features", labelCol="label_idx", weightCol="weight",
-                                                  family=family, regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
-                                                  standardization=False, maxIter=3000).fit(tr),
-        "random_forest": RandomForestClassifier(featuresCol="features", labelCol="label_idx", weightCol="weight",
-                                                numTrees=trees, minInstancesPerNode=min_leaf,
-                                                featureSubsetStrategy="sqrt", maxDepth=FOREST_DEPTH, maxBins=TREE_BINS, seed=SEED).fit(tr),
+        "logistic": LogisticRegression(featuresCol="features", labelCol="label_idx", weightCol="weight",
+                                       family=family, regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
+                                       standardization=False, maxIter=3000).fit(tr),
+        "forest": RandomForestClassifier(featuresCol="features", labelCol="label_idx", weightCol="weight",
+                                         numTrees=trees, minInstancesPerNode=min_leaf,
+                                         featureSubsetStrategy="sqrt", maxDepth=FOREST_DEPTH, maxBins=TREE_BINS, seed=SEED).fit(tr),
     }
     majority = train.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()["label"]
     scored = {"majority": te.select("stay_id", "label", F.lit(majority).alias("pred"), F.lit(None).cast("double").alias("p_short"))}
@@ -310,7 +320,8 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
         scored[mname] = out.select("stay_id", "label",
                                    F.element_at(class_arr, F.col("prediction").cast("int") + 1).alias("pred"),
                                    F.col("__prob")[0].alias("p_short"))
-    rows = []
+    save_importances(st, name, fitted["forest"], encoder)
+    rows, reports = [], []
     for mname, sc in scored.items():
         summary = EV.classification_summary(sc, "label", "pred", classes)
         row = {"model": mname, "accuracy": summary["accuracy"], "macro_f1": summary["macro_f1"],
@@ -323,7 +334,10 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
             row.update(precision_short=short.get("precision", 0.0), recall_short=short.get("recall", 0.0),
                        f1_short=short.get("f1", 0.0), roc_auc_short=auc)
         rows.append(row)
-        write_report(EV.per_class_report(sc, "label", "pred", classes), st.path(f"{name}/report_{mname}"))
+        report = EV.classification_report(summary)
+        reports += [(mname, *r) for r in report]
+        write_report(spark.createDataFrame(report, "label string, precision double, recall double, f1 double, support bigint"),
+                     st.path(f"{name}/report_{mname}"))
         write_report(EV.confusion_counts(sc, "label", "pred", classes).drop("actual__pos", "predicted__pos"),
                      st.path(f"{name}/confusion_{mname}"))
     if task == "binary":
@@ -336,17 +350,23 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
     write_report(metrics, st.path(f"{name}/metrics"))
     split_audit = frame.groupBy("side").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("subject_id").alias("patients"))
     write_report(split_audit, st.path(f"{name}/split_sizes"))
+    sizes = {r["side"]: r["rows"] for r in split_audit.collect()}
+    st.save(spark.createDataFrame(reports, REPORT_SCHEMA), f"{name}/reports_table")
     for mname, model in fitted.items():
         path = st.path(f"{name}/models/{mname}")
         model.write().overwrite().save(path + "/model")
-        meta = {"task": "classification_binary" if task == "binary" else "classification_three_class",
+        meta = {"task": "classification_binary" if task == "binary" else "classification_three_class", "model_name": mname,
+                "training_rows": sizes.get("train", 0), "test_rows": sizes.get("test", 0),
+                "feature_count": len(numeric) + len(P.CAT8) + (1 if text_k else 0),
                 "text_components": text_k, "text_model": st.path(f"{name}/models/text") if text_k else None,
-                "target": label_col, "classes": list(classes), "positive_label": classes[0],
+                "target": "los_class", "classes": list(classes), "positive_label": classes[0],
                 "feature_columns": [s for s, _ in encoder.slots], "encoder": json.loads(encoder.to_json()),
                 "model_type": type(model).__name__}
         spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite").text(path + "/metadata")
     enc.unpersist()
-    return st.save(metrics, f"{name}/metrics_table")
+    stored = st.save(metrics, f"{name}/metrics_table")
+    st.finish(name, sources)
+    return stored
 
 
 def run_binary_experiment(spark: SparkSession, root: str) -> DataFrame:
@@ -365,9 +385,16 @@ SURVIVAL_SCHEMA = ("model string, train_concordance_index double, test_concordan
                    "num_features_after_encoding int, train_patients bigint, test_patients bigint")
 
 
-def survival_experiment(st: RunStore, penalizer: float = 0.1) -> tuple[DataFrame, DataFrame]:
-    """Cox model of time to discharge after day one; returns (metrics row, coefficient table)."""
-    spark = st.spark
+def coefficient_table(spark: SparkSession, model: CoxModel) -> DataFrame:
+    """A fitted model's coefficients and hazard ratios with their 95% limits."""
+    coefs = spark.createDataFrame(model.summary_rows(), "covariate string, coef double, hazard_ratio double, se double, z double, p double, "
+                                  "coef_lower_95 double, coef_upper_95 double")
+    return coefs.withColumns({f"hazard_ratio_{side}_95": F.exp(f"coef_{side}_95") for side in ("lower", "upper")})
+
+
+def survival_experiment(st: RunStore, penalizer: float = 0.1) -> DataFrame:
+    """Cox model of time to discharge after day one; returns its metrics row."""
+    spark, sources = st.spark, st.source_state()
     mf = build_model_frame(st, "survival", blocks=True)
     frame = st.save(S.split_groups(mf.df, "subject_id", 0.2, SEED), "survival_experiment/model_frame")
     train = frame.where(F.col("side") == "train")
@@ -385,27 +412,31 @@ def survival_experiment(st: RunStore, penalizer: float = 0.1) -> tuple[DataFrame
     pats = {r["side"]: r["p"] for r in counts}
     metrics = spark.createDataFrame([("cox", float(c_train), float(c_test), int(frame.count()), len(slots),
                                       int(pats.get("train", 0)), int(pats.get("test", 0)))], SURVIVAL_SCHEMA)
-    coefs = spark.createDataFrame(model.summary_rows(), "covariate string, coef double, hazard_ratio double, "
-                                  "se double, z double, p double, lower_95 double, upper_95 double")
+    coefs = st.save(coefficient_table(spark, model), "survival_experiment/coefficients_table")
     write_report(coefs.orderBy(F.asc_nulls_last("p"), F.asc("covariate")).limit(25), st.path("survival_experiment/top_coefficients"))
     write_report(coefs, st.path("survival_experiment/coefficients"))
     test_groups = SV.risk_groups(scored.where(F.col("side") == "test"), "hazard", "stay_id")
-    write_report(SV.kaplan_meier(test_groups, "duration", "event", ["risk_group"]),
-                 st.path("survival_experiment/kaplan_meier"))
+    curves = st.save(SV.kaplan_meier(test_groups, "duration", "event", ["risk_group"]).withColumnRenamed("time", "duration_days"),
+                     "survival_experiment/curves_table")
+    write_report(curves, st.path("survival_experiment/kaplan_meier"), single_file=False)
     base = SV.baseline_cumulative_hazard(scored.where(F.col("side") == "train"), "duration", "event", "hazard")
-    meta = {"task": "survival", "target": "duration_days", "feature_columns": slots,
+    sizes = {r["side"]: r["count"] for r in frame.groupBy("side").count().collect()}
+    meta = {"task": "survival", "model_name": "cox", "target": "time_to_icu_discharge_after_24h", "classes": [], "feature_columns": slots,
+            "feature_count": len(numeric) + len(P.CAT8), "training_rows": sizes.get("train", 0), "test_rows": sizes.get("test", 0),
             "encoder": json.loads(encoder.to_json()), "model": json.loads(model.to_json()),
             "baseline_hazard": base.tolist()}
     spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite") \
         .text(st.path("survival_experiment/models/cox/metadata"))
     write_report(metrics, st.path("survival_experiment/metrics"))
     enc.unpersist()
-    return st.save(metrics, "survival_experiment/metrics_table"), st.save(coefs, "survival_experiment/coefficients_table")
+    stored = st.save(metrics, "survival_experiment/metrics_table")
+    st.finish("survival_experiment", sources)
+    return stored
 
 
 def run_survival_experiment(spark: SparkSession, root: str) -> DataFrame:
     """Penalised Cox model of remaining ICU days with train and test concordance."""
-    return survival_experiment(RunStore(spark, root))[0]
+    return survival_experiment(RunStore(spark, root))
 
 
 def extreme_effects(coefs: DataFrame, k: int = 8, max_p: float = 0.001) -> DataFrame:
@@ -418,20 +449,22 @@ def extreme_effects(coefs: DataFrame, k: int = 8, max_p: float = 0.001) -> DataF
                        F.when(F.col("hazard_ratio") > 1, "sooner discharge").otherwise("longer stay").alias("direction"))
 
 
-def _stored_or_run(st: RunStore, table: str, run) -> DataFrame:
-    from pyspark.errors import AnalysisException
+EXPERIMENTS = {"baseline_experiment": run_baseline_experiment, "binary_experiment": run_binary_experiment,
+               "three_class_experiment": run_three_class_experiment, "survival_experiment": run_survival_experiment}
+TASKS = {"classification_binary": "binary_experiment", "classification_three_class": "three_class_experiment"}
+
 
-    try:
-        return st.spark.read.parquet(st.path(table))
-    except AnalysisException:
-        run()
-        return st.spark.read.parquet(st.path(table))
+def stored_output(st: RunStore, experiment: str, table: str = "metrics_table") -> DataFrame:
+    """A stored table of an experiment, which runs first unless it has over the present source files."""
+    if not st.finished(experiment):
+        EXPERIMENTS[experiment](st.spark, st.root)
+    return st.spark.read.parquet(st.path(f"{experiment}/{table}"))
 
 
 def run_cox_extreme_effects(spark: SparkSession, root: str) -> DataFrame:
     """Strongest and weakest significant hazard ratios of the survival model, with direction."""
     st = RunStore(spark, root)
-    coefs = _stored_or_run(st, "survival_experiment/coefficients_table", lambda: survival_experiment(st))
+    coefs = stored_output(st, "survival_experiment", "coefficients_table")
     return extreme_effects(coefs)
 
 
@@ -452,7 +485,40 @@ def best_model_per_task(binary: DataFrame, three: DataFrame, survival: DataFrame
 def run_best_model_per_task(spark: SparkSession, root: str) -> DataFrame:
     """Best model per task from the stored experiment metric tables (run when absent)."""
     st = RunStore(spark, root)
-    b = _stored_or_run(st, "binary_experiment/metrics_table", lambda: run_binary_experiment(spark, root))
-    t = _stored_or_run(st, "three_class_experiment/metrics_table", lambda: run_three_class_experiment(spark, root))
-    s = _stored_or_run(st, "survival_experiment/metrics_table", lambda: survival_experiment(st))
-    return best_model_per_task(b, t, s)
+    return best_model_per_task(*[stored_output(st, e) for e in (*TASKS.values(), "survival_experiment")])
+
+
+def run_classification_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Per-class precision, recall and F1 of every stay-length classifier, with accuracy and means."""
+    st = RunStore(spark, root)
+    two, three = (stored_output(st, e, "reports_table").select(F.lit(task).alias("task"), "*") for task, e in TASKS.items())
+    return two.unionByName(three)
+
+
+def run_feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    """Source columns of the remaining-days and short-stay forests by impurity importance."""
+    st = RunStore(spark, root)
+    days, short = (stored_output(st, e, "importances_table").select(F.lit(task).alias("task"), "*")
+                   for task, e in (("regression", "baseline_experiment"), ("classification_binary", "binary_experiment")))
+    return days.unionByName(short)
+
+
+def run_survival_coefficients(spark: SparkSession, root: str) -> DataFrame:
+    """All coefficients of the survival model with standard errors and limits."""
+    return stored_output(RunStore(spark, root), "survival_experiment", "coefficients_table")
+
+
+def run_kaplan_meier_risk_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Survival curves of the test stays whose predicted discharge hazard is low, medium or high."""
+    return stored_output(RunStore(spark, root), "survival_experiment", "curves_table")
+
+
+def run_saved_model_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every saved model with its task, classes, input size and numbers of stays, from its metadata."""
+    st = RunStore(spark, root)
+    paths = []
+    for experiment, models in [*((e, ("logistic", "forest")) for e in TASKS.values()), ("survival_experiment", ("cox",))]:
+        stored_output(st, experiment)
+        paths += [st.path(f"{experiment}/models/{m}/metadata") for m in models]
+    fields = "task string, model_name string, target string, classes array<string>, feature_count int, training_rows bigint, test_rows bigint"
+    return spark.read.text(paths).select(F.from_json("value", fields).alias("m")).select("m.*").withColumnRenamed("model_name", "model")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from anchorwin.session import output_root
 from anchorwin.sources.sinks import write_features, write_report
@@ -32,5 +34,22 @@ class RunStore:
         """Store a table as Parquet (replacing old output) and return the stored copy."""
         return write_features(df, self.path(name))
 
+    def source_state(self) -> str:
+        """Digest of the names, sizes and times of all files under the data root; no file is opened."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.root)
+        row = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h")).agg(F.count("h"), F.sum("h")).first()
+        return f"{row[0]}:{row[1]}"
+
+    def finish(self, job: str, state: str) -> None:
+        """Note that the outputs of ``job`` belong to the source files of ``state``."""
+        self.save(self.spark.createDataFrame([(state,)], "state string"), f"{job}/sources")
+
+    def finished(self, job: str) -> bool:
+        """Whether ``job`` has run to its end over the source files as they are now."""
+        try:
+            return self.spark.read.parquet(self.path(f"{job}/sources")).first()["state"] == self.source_state()
+        except AnalysisException:
+            return False
+
     def report(self, df: DataFrame, name: str, single_file: bool = True) -> None:
         write_report(df, self.path(name), single_file=single_file)

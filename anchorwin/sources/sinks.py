@@ -36,21 +36,12 @@ def fingerprint(spec: object) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 
-def cohort_fingerprint(stays: DataFrame, key: str = "stay_id") -> str:
-    """Digest of a cohort: row count and an order-free hash sum of its keys."""
-    from pyspark.sql import functions as F
-
-    row = stays.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64(F.col(key)).cast("decimal(38,0)")).alias("h")).first()
-    return f"{row['n']}:{row['h']}"
-
-
 def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame],
                   spec_fingerprint: str) -> DataFrame:
     """Reuse the table stored at ``path`` when its fingerprint matches.
 
-    The fingerprint covers the rules and the cohort, so a table built for
-    another cohort or older rules is rebuilt instead of reused. The stored
+    The fingerprint covers the rules and the source files, so a table built from
+    other data or by older rules is rebuilt instead of reused. The stored
     table carries its fingerprint in a one-row side table ``path + '.fp'``.
     """
     fp_path = path.rstrip("/") + ".fp"
