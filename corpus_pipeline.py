@@ -22,7 +22,8 @@ MAX_IDS_TO_BROADCAST = 2_000_000
 
 
 def _without(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    gone = groups.where(~F.col("kept")).select("doc_id").distinct()
+    """The documents without those that their group drops; rows that share an id stay if one of them does."""
+    gone = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept")).select("doc_id")
     return docs.join(bounded_broadcast(stored(gone, "dropped-ids"), MAX_IDS_TO_BROADCAST), "doc_id", "left_anti")
 
 
