@@ -8,7 +8,7 @@ import re
 from array import array
 
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
-MAX_KNOWN = 600_000
+MAX_KNOWN = 250_000
 
 
 class TextEncoder:
@@ -19,6 +19,9 @@ class TextEncoder:
     each different word is encoded once; the ids equal those of the whole
     text. They come as little-endian unsigned 32-bit integers in bytes,
     followed by ``end_id``.
+
+    Words of two texts or more are remembered apart from those met once, so
+    rare words, most of a large corpus's vocabulary, don't push them out.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -28,30 +31,30 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.end = array("I", [end_id]).tobytes()
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.met_once: dict[str, bytes] = {}
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > MAX_KNOWN:
-            self.known, self.older = {}, self.known
-        new = [w for w in words if w not in self.known]
-        self.known.update((w, self.older[w]) for w in new if w in self.older)
-        new = [w for w in new if w not in self.older]
-        if new:
-            self.known.update(zip(new, self._encoded([" " + w for w in new])))
-
     def encode(self, text: str | None) -> bytes:
         first, *words = (text or "").split(" ")
-        different = set(words)
-        new = [w for w in different if w not in self.known]
-        if new or not first or first[-1].isspace():
-            if not all(w and not w[0].isspace() and not w[-1].isspace() for w in (first, *new)):
-                first, *words = WORD_BREAK.split(text or "")  # some space stands beside another
-                different = set(words)
-            self._learn(different)
-        return b"".join([*self._encoded([first]), *map(self.known.__getitem__, words), self.end])
+        new = set(words).difference(self.known)
+        if not all(w and not w[0].isspace() and not w[-1].isspace() for w in (first, *new)):
+            first, *words = WORD_BREAK.split(text or "")  # some space stands beside another
+            new = set(words).difference(self.known)
+        once = new.difference(self.met_once)
+        self.known.update((w, self.met_once.pop(w)) for w in new.difference(once))
+        learnt = dict(zip(once, self._encoded([" " + w for w in once]))) if once else {}
+        self.known.update(learnt)
+        ids = b"".join([*self._encoded([first]), *map(self.known.__getitem__, words), self.end])
+        for w in once:
+            del self.known[w]
+        self.met_once.update(learnt)
+        if len(self.met_once) > MAX_KNOWN:
+            self.met_once = {}
+        if len(self.known) > MAX_KNOWN:
+            self.known, self.met_once = {}, self.known
+        return ids
 
 
 @functools.lru_cache(maxsize=1)
