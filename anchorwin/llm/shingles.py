@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 U64 = np.uint64
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 17
 BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, U64), np.ones(1, U64)]
 
@@ -49,7 +49,7 @@ def _power_tables(n: int) -> list[np.ndarray]:
 
 
 def text_runs(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about one megabyte.
+    """Cut a string column into runs of rows of about 128 kilobytes.
 
     Yields the first row, the byte offsets of the run's rows and the bytes.
     A null counts as an empty text; a longer text is a run of its own.
