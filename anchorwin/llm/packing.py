@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from anchorwin.llm.tokenize import text_encoder
+from anchorwin.llm.tokenize import REMEMBERED_WORDS, text_encoder
 
 CONTEXTS = (256, 512, 1024, 2048, 4096)
 STEP_TOKENS = 1 << 18
@@ -98,7 +98,7 @@ class SequencePacker:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
-                   contexts: tuple[int, ...] = CONTEXTS) -> DataFrame:
+                   contexts: tuple[int, ...] = CONTEXTS, remember: int = REMEMBERED_WORDS) -> DataFrame:
     """Cut all documents into pieces and lay these out in training sequences.
 
     Returns one row per piece: ``id_col``, ``start`` (ids of its document
@@ -109,10 +109,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
     text is that id alone. Rows that repeat an id are documents of their own.
 
     Each task packs the documents it reads, about two million ids at a time,
-    so nothing is shuffled and no task holds more than that and one document.
+    so nothing is shuffled and no task holds more than that and one document,
+    beside the ids of up to twice ``remember`` words, which save time only.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer, end_id)
+        encoder = text_encoder(tokenizer, end_id, remember)
         packer = SequencePacker(contexts, TaskContext.get().partitionId() << 40)
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
         names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset", "context", "step_id"]

@@ -8,7 +8,7 @@ import re
 from array import array
 
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
-MAX_KNOWN = 250_000
+REMEMBERED_WORDS = 600_000  # of each kind; about 170 bytes a word
 
 
 class TextEncoder:
@@ -24,12 +24,13 @@ class TextEncoder:
     rare words, most of a large corpus's vocabulary, don't push them out.
     """
 
-    def __init__(self, path: str, end_id: int):
+    def __init__(self, path: str, end_id: int, remember: int = REMEMBERED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.end = array("I", [end_id]).tobytes()
+        self.remember = remember
         self.known: dict[str, bytes] = {}
         self.met_once: dict[str, bytes] = {}
 
@@ -50,14 +51,14 @@ class TextEncoder:
         for w in once:
             del self.known[w]
         self.met_once.update(learnt)
-        if len(self.met_once) > MAX_KNOWN:
+        if len(self.met_once) > self.remember:
             self.met_once = {}
-        if len(self.known) > MAX_KNOWN:
+        if len(self.known) > self.remember:
             self.known, self.met_once = {}, self.known
         return ids
 
 
 @functools.lru_cache(maxsize=1)
-def text_encoder(path: str, end_id: int) -> TextEncoder:
+def text_encoder(path: str, end_id: int, remember: int = REMEMBERED_WORDS) -> TextEncoder:
     """The encoder of this Python process; later tasks go on with the words that it knows."""
-    return TextEncoder(path, end_id)
+    return TextEncoder(path, end_id, remember)
