@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from anchorwin.llm.exact import exact_duplicates
-from anchorwin.llm.licences import align, find_licences
+from anchorwin.llm.licences import NoticeFinder, align, find_licences
 from anchorwin.llm.lines import keep_marked_lines, repeated_line_bitmaps
 from anchorwin.llm.minhash import NearDuplicateRule, near_duplicate_groups
 from anchorwin.llm.mixing import mix_sources
+from anchorwin.llm.notices import LICENCE_NOTICES
 from anchorwin.llm.quality import FactorisationMachine, score_quality, train_quality
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, kept string, id string"
@@ -121,6 +122,33 @@ def test_licences(spark, none):
     assert find_licences(none).count() == 0
 
 
+@pytest.mark.parametrize("text, want", [  # sentences made up for the test
+    ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+    ("Text: CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+    ("Shared by us, licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("Creative Commons Attribution 4.0 International", ["CC-BY-4.0"]),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License.", ["CC-BY-NC-ND-3.0"]),
+    ("Released under the BSD License.", ["BSD"]),
+    ("Released under the MIT License.", ["MIT"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+    ("Distributed under the terms of the GPLv3", ["GPL-3.0"]),
+    ("Licensed under the Mozilla Public License 2.0 or the ISC License", ["MPL-2.0", "ISC"]),
+    ("Licensed under either of the popular Apache License, Version 2.0 or the MIT license", ["Apache-2.0", "MIT"]),
+    ("They studied under the MIT professor and under pressure.", []),
+])
+def test_named_licences_are_told_apart(text, want):
+    assert [name for name, *_ in NoticeFinder(LICENCE_NOTICES, 0.8).find(text)] == [f"{w} (reference)" for w in want]
+
+
+def test_each_published_notice_is_found_as_itself():
+    finder = NoticeFinder(LICENCE_NOTICES, 0.8)
+    for name, texts in LICENCE_NOTICES.items():
+        for text in [texts] if isinstance(texts, str) else texts:
+            text = text.replace("[[", "").replace("]]", "")
+            assert [hit[:2] for hit in finder.find(f"Some words before. {text} And some after.")] == [(name, 1.0)]
+
+
 def test_factor_sums_equal_all_pairs():
     random = np.random.default_rng(2)
     m = FactorisationMachine(0.5, random.random(40_000), random.random((40_000, 3)), np.zeros(2), np.ones(2))
