@@ -19,29 +19,36 @@ from anchorwin.operators.relational import bounded_broadcast
 from anchorwin.sources.scratch import stored
 
 MAX_IDS_TO_BROADCAST = 2_000_000
+ROW = "row_key"  # tells rows apart, as ids can repeat or be null
 
 
-def _without(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents without those that their group drops; rows that share an id stay if one of them does."""
-    gone = groups.groupBy("doc_id").agg(F.max("kept").alias("kept")).where(~F.col("kept")).select("doc_id")
-    return docs.join(bounded_broadcast(stored(gone, "dropped-ids"), MAX_IDS_TO_BROADCAST), "doc_id", "left_anti")
+def _one_of_each(docs: DataFrame, groups: DataFrame, group_col: str, newest: bool) -> DataFrame:
+    """One row of each group: that with the largest id or the smallest, and of rows that share it the same end by row key."""
+    rows = groups.select(ROW, group_col).join(docs.select(ROW, "doc_id"), ROW)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW) if not newest else F.struct("doc_id", ROW)
+    stay = rows.groupBy(group_col).agg((F.max if newest else F.min)(place).alias("place")).select(f"place.{ROW}")
+    gone = stored(rows.select(ROW).join(stay, ROW, "left_anti"), "dropped-rows")
+    return docs.join(bounded_broadcast(gone, MAX_IDS_TO_BROADCAST), ROW, "left_anti").select(docs.columns)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the quality model finds more likely good than poor."""
+    """Keep documents that the quality model finds more likely good than poor, and number their rows.
+
+    The numbers hold once the result is stored, which the next steps need.
+    """
     model = train_quality(docs, table(spark, sf_dir, "labels"), metadata=["n_chars"])
     scored = score_quality(docs, model, metadata=["n_chars"], score_col="quality_score")
-    return scored.where("quality_score >= 0.5").select(docs.columns)
+    return scored.where("quality_score >= 0.5").select(*docs.columns, F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of identical texts."""
-    return _without(docs, exact_duplicates(docs))
+    return _one_of_each(docs, exact_duplicates(docs, id_col=ROW), "keep_id", newest=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
-    return _without(docs, near_duplicate_groups(docs))
+    return _one_of_each(docs, near_duplicate_groups(docs, id_col=ROW), "component_id", newest=False).drop(ROW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from anchorwin.llm.exact import exact_duplicates
 from anchorwin.llm.licences import NoticeFinder, align, find_licences
 from anchorwin.llm.lines import keep_marked_lines, repeated_line_bitmaps
@@ -15,6 +17,7 @@ from anchorwin.llm.minhash import NearDuplicateRule, near_duplicate_groups
 from anchorwin.llm.mixing import mix_sources
 from anchorwin.llm.notices import LICENCE_NOTICES
 from anchorwin.llm.quality import FactorisationMachine, score_quality, train_quality
+from anchorwin.sources.scratch import stored
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, kept string, id string"
 
@@ -170,6 +173,18 @@ def test_quality_of_texts_not_trained_on(spark, none):
     assert score_quality(none, train_quality(none, labels)).count() == 0
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    other = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "same text"), (1, "same text"), (None, "same text"), (None, "no id"), (None, "no id"), (2, "first of two"), (2, "second of two"),
+            (3, other), (3, other + " more"), (None, other + " end")]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string").withColumn("row_key", F.monotonically_increasing_id()), "rows")
+    once = stored(corpus_pipeline.drop_copies(spark, docs, ""), "once")
+    assert sorted(map(str, once.select("doc_id", "text").collect())) == sorted(
+        str(Row(doc_id=i, text=t)) for i, t in {(1, "same text"), *rows[4:]})
+    left = corpus_pipeline.drop_near_copies(spark, once, "").collect()
+    assert sorted(map(str, left)) == sorted(str(Row(doc_id=i, text=t)) for i, t in {(1, "same text"), *rows[4:8]})
+
+
 def test_mix_reaches_its_weights(spark, none):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("abc").alias("text"), F.lit("x").alias("copies"),
                                       F.when(F.col("id") % 3 > 0, "big").when(F.col("id") % 2 == 0, "small").alias("source"))
