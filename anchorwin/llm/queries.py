@@ -53,10 +53,11 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """What remains of each document when lines found in three or more stay only in the newest."""
-    docs = table(spark, root, "documents")
-    marked = stored(repeated_line_bitmaps(docs), "line-bitmaps")
-    texts = keep_marked_lines(docs, marked).select("doc_id", F.sha2("text", 256).alias("kept_sha256"))
-    return marked.join(texts, "doc_id").select("doc_id", "n_lines", "n_dropped", "kept_sha256")
+    docs = table(spark, root, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("row_key"))
+    docs = stored(docs, "numbered-documents")
+    marked = stored(repeated_line_bitmaps(docs, row_col="row_key"), "line-bitmaps")
+    texts = keep_marked_lines(docs, marked, row_col="row_key").select("row_key", F.sha2("text", 256).alias("kept_sha256"))
+    return marked.join(texts, "row_key").select("doc_id", "n_lines", "n_dropped", "kept_sha256")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

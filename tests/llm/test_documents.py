@@ -17,6 +17,7 @@ from anchorwin.llm.minhash import NearDuplicateRule, near_duplicate_groups
 from anchorwin.llm.mixing import mix_sources
 from anchorwin.llm.notices import LICENCE_NOTICES
 from anchorwin.llm.quality import FactorisationMachine, score_quality, train_quality
+from anchorwin.llm.queries import repeated_lines
 from anchorwin.sources.scratch import stored
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, kept string, id string"
@@ -112,6 +113,25 @@ def test_repeated_lines(spark, docs, none, texts, partitions):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_repeated_lines_of_rows_without_an_id_of_their_own(spark, tmp_path, partitions):
+    common = "A line that all of these made-up rows share."
+    rows = [(7, f"{common}\nx\ny"), (7, common), (7, common), (None, f"a\n{common}"), (None, f"b\n{common}"), (3, None), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = repeated_lines(spark, str(tmp_path)).collect()
+        assert sum(r["n_dropped"] for r in repeated_line_bitmaps(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == 4
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted((str(r["doc_id"]), r["n_lines"]) for r in got) == sorted((str(i), (t or "").count("\n") + 1) for i, t in rows)
+    assert sum(r["n_dropped"] for r in got) == 4 and max(r["n_dropped"] for r in got) == 1
+    assert sum(r["n_dropped"] for r in got if r["doc_id"] is None) == 2
+    texts = [hashlib.sha256(t.encode()).hexdigest() for t in ("a", "b", "")]
+    assert sorted(r["kept_sha256"] for r in got if r["doc_id"] is None) == sorted(texts)
+
+
 def test_alignment_goes_on_between_anchors():
     pairs = align("x the a the b the c".split(), "the a new the b the c".split())
     assert pairs == [(1, 0), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6)]
