@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anchorwin.llm.divergence import source_divergence
 from anchorwin.llm.exact import exact_duplicates
 from anchorwin.llm.licences import find_licences
 from anchorwin.llm.lines import keep_marked_lines, repeated_line_bitmaps
@@ -14,6 +15,7 @@ from anchorwin.llm.minhash import NearDuplicateRule, near_duplicate_groups
 from anchorwin.llm.mixing import mix_sources
 from anchorwin.llm.packing import pack_documents
 from anchorwin.llm.quality import score_quality, train_quality
+from anchorwin.llm.runs import periodic_runs
 from anchorwin.llm.token_files import read_token_files, write_token_files
 from anchorwin.llm.vectors import near_vectors
 from anchorwin.session import scratch_path
@@ -87,3 +89,19 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents, repeated or left out so that large sources weigh less, in random order."""
     return mix_sources(table(spark, root, "documents"), copy_col="copy")
+
+
+def source_word_use(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's words lie from those of the others of its language, and which words mark it."""
+    return source_divergence(table(spark, root, "documents"))
+
+
+def repeated_stretches(docs: DataFrame) -> DataFrame:
+    """The stretches in which each document repeats itself: number, longest one and checksums of all and of what else remains."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
