@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from anchorwin.session import scratch_path
 from anchorwin.sources.scratch import stored
 
-WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"  # letters A-Z and a-z and all that is not ASCII
+BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # all of ASCII but A-Z and a-z
 SHARE_UNIT = 1_000_000_000
 SMOOTHING = 5
 MAX_TERMS = 2**31 - 1
@@ -82,7 +82,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
     spark = docs.sparkSession
     lang, source, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang_col, source_col, text_col))
     lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    words = docs.select(lang.alias("lang"), source.alias("source"), F.regexp_extract_all(lower, F.lit(WORD), F.lit(0)).alias("words"))
+    words = docs.select(lang.alias("lang"), source.alias("source"), F.array_remove(F.split(lower, BETWEEN_WORDS), "").alias("words"))
     # A blank ends the language, as no word has one.
     words = words.select("lang", "source", F.transform("words", lambda w: F.concat("lang", F.lit(" "), w)).alias("words"))
     model = CountVectorizer(inputCol="words", outputCol="counts", minDF=float(min_docs), vocabSize=MAX_TERMS).fit(words)
