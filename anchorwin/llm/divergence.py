@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anchorwin.session import scratch_path
 from anchorwin.sources.scratch import stored
 
-BETWEEN_WORDS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"  # all of ASCII but A-Z and a-z
+# UTF-8 bytes: A-Z become a-z, and a blank stands for all of ASCII that is no letter.
+WORD_BYTES = bytes(b + 32 if b in range(65, 91) else b if b in range(97, 123) or b > 127 else 32 for b in range(256))
 SHARE_UNIT = 1_000_000_000
 SMOOTHING = 5
 MAX_TERMS = 2**31 - 1
+MAX_SUMS = 2**24
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -26,6 +27,61 @@ def _share(count: Column, total: Column, terms: Column) -> Column:
     return F.call_function("div", part, (total + SMOOTHING * terms).cast("decimal(19,0)")) + 1
 
 
+def _distinct_words(texts: DataFrame) -> DataFrame:
+    """The different words of each text, each behind its language in hexadecimal digits and a blank."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts, ends = [], [0]
+            for lang, text in zip(batch.column(0), batch.column(2)):
+                mark = b"\n" + lang.as_py().hex().encode() + b" "
+                words = dict.fromkeys(text.as_py().translate(WORD_BYTES).split())
+                parts += [mark, mark.join(words)] if words else []
+                ends.append(ends[-1] + len(words))
+            # One buffer for all words: each begins where the line break before it was.
+            joined = np.frombuffer(b"".join(parts), np.uint8)
+            breaks = np.flatnonzero(joined == 10)
+            starts = np.append(breaks - np.arange(len(breaks)), len(joined) - len(breaks)).astype(np.int32)
+            words = pa.StringArray.from_buffers(len(breaks), pa.py_buffer(starts), pa.py_buffer(joined[joined != 10]))
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words)], names=["words"])
+
+    return texts.mapInArrow(run, "words array<string>")
+
+
+def _term_counts(texts: DataFrame, places: Broadcast) -> DataFrame:
+    """How often each source uses each term: the sums of its documents' sparse count vectors.
+
+    Each task sums up the vectors of the documents it reads, in one dense
+    vector for each source that it meets, and passes the sums on when these
+    vectors hold ``MAX_SUMS`` numbers. ``terms`` is the number of terms of
+    the language; a source that uses none has one row without a term.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[bytes, bytes], np.ndarray] = {}
+        for batch in batches:
+            for lang, source, text in zip(*(c.to_pylist() for c in batch.columns)):
+                known = places.value.get(lang, {})
+                if (lang, source) not in sums:
+                    if sum(map(len, sums.values())) > MAX_SUMS:
+                        yield from map(rows, sums.items())
+                        sums = {}
+                    sums[lang, source] = np.zeros(len(known) + 1, np.int64)
+                found = np.fromiter((known.get(w, -1) for w in text.translate(WORD_BYTES).split()), np.int64)
+                at, count = np.unique(found, return_counts=True)
+                sums[lang, source][at] += count
+        yield from map(rows, sums.items())
+
+    def rows(entry: tuple[tuple[bytes, bytes], np.ndarray]) -> pa.RecordBatch:
+        (lang, source), total = entry
+        terms = pa.array([*places.value.get(lang, ()), None], pa.binary())
+        at = np.flatnonzero(np.append(total[:-1] > 0, not total[:-1].any()))
+        total[-1] = 0  # it counted the words that are no terms
+        return pa.RecordBatch.from_arrays([*[pa.array([x] * len(at), pa.binary()).cast(pa.string()) for x in (lang, source)], terms.take(pa.array(at)).cast(pa.string()),
+                                           pa.array(total[at], pa.int64()), pa.array([len(total) - 1] * len(at), pa.int64())], names=["lang", "source", "term", "n", "terms"])
+
+    return (texts.mapInArrow(run, "lang string, source string, term string, n long, terms long")
+            .groupBy("lang", "source", "term", "terms").agg(F.sum("n").alias("n")))
+
+
 def _pair_sums(terms: DataFrame, bases: dict[str, np.ndarray]) -> DataFrame:
     """Sum over terms of what the distance of two sources gains over that of their ``bases``.
 
@@ -75,31 +131,21 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
     whose share in the source exceeds that in the language most. Ranks follow
     falling values, then rising items.
 
-    One count vectoriser serves all languages, as each word carries its
-    language. Its vocabulary passes through the driver, so memory there grows
-    with the number of terms (some 100 bytes each), not with the documents.
+    One count vectoriser learns the terms of all languages, as each word carries
+    its language. Its vocabulary passes through the driver to all tasks, so memory
+    there grows with the number of terms (some 200 bytes each), not with the documents.
     """
     spark = docs.sparkSession
-    lang, source, text = (F.coalesce(F.col(c).cast("string"), F.lit("")) for c in (lang_col, source_col, text_col))
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    words = docs.select(lang.alias("lang"), source.alias("source"), F.array_remove(F.split(lower, BETWEEN_WORDS), "").alias("words"))
-    # A blank ends the language, as no word has one.
-    words = words.select("lang", "source", F.transform("words", lambda w: F.concat("lang", F.lit(" "), w)).alias("words"))
-    model = CountVectorizer(inputCol="words", outputCol="counts", minDF=float(min_docs), vocabSize=MAX_TERMS).fit(words)
-    saved, vectors = scratch_path(spark, "vocabulary"), scratch_path(spark, "word-counts")
-    model.save(saved)
-    terms = (spark.read.parquet(f"{saved}/data").select(F.posexplode("vocabulary").alias("at", "word"))
-             .select("at", F.expr("left(word, length(word) - length(substring_index(word, ' ', -1)) - 1)").alias("lang"), F.substring_index("word", " ", -1).alias("term")))
-    model.transform(words).select("lang", "source", "counts").write.parquet(vectors)
-    # Read as plain columns, a sparse vector is a list of places and one of values.
-    counts = spark.read.schema("lang string, source string, counts struct<indices: array<int>, values: array<double>>").parquet(vectors)
-    n = (counts.select("lang", "source", F.explode(F.arrays_zip("counts.indices", "counts.values")).alias("c"))
-         .groupBy("lang", "source", F.col("c.indices").alias("at")).agg(F.sum(F.col("c.values").cast("long")).alias("n")))
-    n = stored(n, "source-word-counts")
-
-    sizes = terms.groupBy("lang").agg(F.count("at").alias("terms"))
-    groups = (counts.select("lang", "source").distinct().join(n.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-              .join(sizes, "lang", "left").fillna(0, ["total", "terms"])
+    texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary").alias(c) for c in (lang_col, source_col, text_col)])
+    model = CountVectorizer(inputCol="words", minDF=float(min_docs), vocabSize=MAX_TERMS).fit(_distinct_words(texts))
+    places: dict[bytes, dict[bytes, int]] = {}
+    for word in model.vocabulary:
+        lang, term = word.encode().split(b" ")
+        known = places.setdefault(bytes.fromhex(lang.decode()), {})
+        known[term] = len(known)
+    n = stored(_term_counts(texts, spark.sparkContext.broadcast(places)), "source-word-counts")
+
+    groups = (n.groupBy("lang", "source", "terms").agg(F.sum("n").alias("total"))
               .withColumn("i", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1)
               .withColumn("base", F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms"))).otherwise(0)))
     groups = stored(groups, "source-groups")
@@ -107,8 +153,9 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
     for row in groups.select("lang", "base").orderBy("lang", "i").toLocalIterator():
         bases.setdefault(row["lang"], []).append(row["base"])
 
+    n = n.where("term IS NOT NULL").drop("terms")
     shares = n.join(groups, ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("terms")))
-    used = shares.groupBy("lang", "at").agg(F.collect_list(F.struct("i", "share")).alias("s")).select("lang", "s.i", "s.share")
+    used = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("i", "share")).alias("s")).select("lang", "s.i", "s.share")
     gains = _pair_sums(used, {k: np.array(v, np.int64) for k, v in bases.items()})
     one, other = groups.alias("one"), groups.alias("other")
     pairs = (one.join(other, (F.col("one.lang") == F.col("other.lang")) & (F.col("one.i") != F.col("other.i")))
@@ -117,10 +164,10 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
              .join(gains, ["lang", "i", "j"], "left")
              .select("lang", "source", F.lit("pair").alias("part"), "item", (F.col("apart") + F.coalesce("gain", F.lit(0))).alias("value")))
 
-    whole = n.groupBy("lang", "at").agg(F.sum("n").alias("n"))
+    whole = n.groupBy("lang", "term").agg(F.sum("n").alias("n"))
     whole = (whole.join(groups.groupBy("lang").agg(F.sum("total").alias("total"), F.first("terms").alias("terms")), "lang")
-             .select("lang", "at", _share(F.col("n"), F.col("total"), F.col("terms")).alias("usual")))
-    typical = (shares.join(whole, ["lang", "at"]).where("share > usual").join(terms.select("at", "term"), "at")
+             .select("lang", "term", _share(F.col("n"), F.col("total"), F.col("terms")).alias("usual")))
+    typical = (shares.join(whole, ["lang", "term"]).where("share > usual")
                .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("share") - F.col("usual")).alias("value")))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     typical = typical.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
