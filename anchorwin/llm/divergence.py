@@ -53,7 +53,7 @@ def _term_counts(texts: DataFrame, places: Broadcast) -> DataFrame:
     Each task sums up the vectors of the documents it reads, in one dense
     vector for each source that it meets, and passes the sums on when these
     vectors hold ``MAX_SUMS`` numbers. ``terms`` is the number of terms of
-    the language; a source that uses none has one row without a term.
+    the language; a source that uses none has one row with term -1.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[bytes, bytes], np.ndarray] = {}
@@ -72,16 +72,26 @@ def _term_counts(texts: DataFrame, places: Broadcast) -> DataFrame:
 
     def rows(entry: tuple[tuple[bytes, bytes], np.ndarray]) -> pa.RecordBatch:
         (lang, source), total = entry
-        terms = pa.array([*places.value.get(lang, ()), None], pa.binary())
-        at = np.flatnonzero(np.append(total[:-1] > 0, not total[:-1].any()))
         total[-1] = 0  # it counted the words that are no terms
-        return pa.RecordBatch.from_arrays([*[pa.array([x] * len(at), pa.binary()).cast(pa.string()) for x in (lang, source)], terms.take(pa.array(at)).cast(pa.string()),
+        at = np.flatnonzero(total) if total.any() else np.array([-1])
+        return pa.RecordBatch.from_arrays([*[pa.array([x] * len(at), pa.binary()).cast(pa.string()) for x in (lang, source)], pa.array(at, pa.int32()),
                                            pa.array(total[at], pa.int64()), pa.array([len(total) - 1] * len(at), pa.int64())], names=["lang", "source", "term", "n", "terms"])
 
-    return (texts.mapInArrow(run, "lang string, source string, term string, n long, terms long")
+    return (texts.mapInArrow(run, "lang string, source string, term int, n long, terms long")
             .groupBy("lang", "source", "term", "terms").agg(F.sum("n").alias("n")))
 
 
+def _named(rows: DataFrame, places: Broadcast) -> DataFrame:
+    """``rows`` with the number in ``item`` replaced by the term that it stands for."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = {lang: list(known) for lang, known in places.value.items()}
+        for batch in batches:
+            items = [names[lang.encode()][at] for lang, at in zip(batch.column("lang").to_pylist(), batch.column("item").to_pylist())]
+            yield batch.set_column(batch.schema.get_field_index("item"), "item", pa.array(items, pa.binary()).cast(pa.string()))
+
+    return rows.mapInArrow(run, "lang string, source string, part string, item string, value long, rank int")
+
+
 def _pair_sums(terms: DataFrame, bases: dict[str, np.ndarray]) -> DataFrame:
     """Sum over terms of what the distance of two sources gains over that of their ``bases``.
 
@@ -139,11 +149,11 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary").alias(c) for c in (lang_col, source_col, text_col)])
     model = CountVectorizer(inputCol="words", minDF=float(min_docs), vocabSize=MAX_TERMS).fit(_distinct_words(texts))
     places: dict[bytes, dict[bytes, int]] = {}
-    for word in model.vocabulary:
-        lang, term = word.encode().split(b" ")
+    for lang, term in sorted(word.encode().split(b" ") for word in model.vocabulary):
         known = places.setdefault(bytes.fromhex(lang.decode()), {})
-        known[term] = len(known)
-    n = stored(_term_counts(texts, spark.sparkContext.broadcast(places)), "source-word-counts")
+        known[term] = len(known)  # numbers sort as their terms
+    vocabulary = spark.sparkContext.broadcast(places)
+    n = stored(_term_counts(texts, vocabulary), "source-word-counts")
 
     groups = (n.groupBy("lang", "source", "terms").agg(F.sum("n").alias("total"))
               .withColumn("i", F.row_number().over(Window.partitionBy("lang").orderBy("source")) - 1)
@@ -153,7 +163,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
     for row in groups.select("lang", "base").orderBy("lang", "i").toLocalIterator():
         bases.setdefault(row["lang"], []).append(row["base"])
 
-    n = n.where("term IS NOT NULL").drop("terms")
+    n = n.where("term >= 0").drop("terms")
     shares = n.join(groups, ["lang", "source"]).withColumn("share", _share(F.col("n"), F.col("total"), F.col("terms")))
     used = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("i", "share")).alias("s")).select("lang", "s.i", "s.share")
     gains = _pair_sums(used, {k: np.array(v, np.int64) for k, v in bases.items()})
@@ -171,4 +181,4 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50,
                .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("share") - F.col("usual")).alias("value")))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     typical = typical.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_terms)
-    return pairs.withColumn("rank", F.row_number().over(order)).unionByName(typical)
+    return pairs.withColumn("rank", F.row_number().over(order)).unionByName(_named(typical, vocabulary))
