@@ -14,6 +14,7 @@ from anchorwin.llm.lines import keep_marked_lines, repeated_line_bitmaps
 from anchorwin.llm.minhash import NearDuplicateRule, near_duplicate_groups
 from anchorwin.llm.mixing import mix_sources
 from anchorwin.llm.packing import pack_documents
+from anchorwin.llm.passages import remove_repeated_passages
 from anchorwin.llm.quality import score_quality, train_quality
 from anchorwin.llm.runs import periodic_runs
 from anchorwin.llm.token_files import read_token_files, write_token_files
@@ -105,3 +106,10 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
             .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length", (-F.col("longest.period")).alias("period"),
                     F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
                     F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document goes when passages of 100 bytes stay only where they occur first."""
+    found = remove_repeated_passages(table(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
