@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from anchorwin.operators.ordering import positions_within_groups
 from anchorwin.sources.scratch import stored
 
-ANCHOR = 32  # bytes of the names that the first round sorts
+ANCHORS = 32, 64  # bytes of the names that the rounds before the last one sort
 PIECE = 1 << 17  # bytes named at once; below 2**20, as places in a piece take 20 bits
 RANDOM = np.random.default_rng(11).integers(0, 2**64, 512, dtype=np.uint64)
 BYTE_NAMES, ODD = RANDOM[:256], RANDOM[256:] | np.uint64(1)
 PLACE = np.uint64(2**20 - 1)
-BLOCK = "m long, name long, key long, start long, count long"
+BLOCK = "m long, name long, key long, start long, count long, data binary"
 
 
 def _pair(left: np.ndarray, right: np.ndarray, level: int) -> np.ndarray:
@@ -49,95 +49,84 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _blocks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, single: bool) -> Iterator[np.ndarray]:
+def _blocks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int, anchor_size: int) -> Iterator[np.ndarray]:
     """Name all windows of ``size`` bytes of the texts ``data[start:end]``, neighbours with one anchor together.
 
-    The anchor of a window is the string of ``ANCHOR`` bytes in it with the
+    The anchor of a window is the string of ``anchor_size`` bytes in it with the
     least name, the first if several have it. Yields rows of anchor name, name
     of the bytes that the windows cover, first window and number of windows.
-    With ``single`` each window has a row of its own.
     """
     for low in range(0, len(data) - size + 1, PIECE):
         piece = data[low:low + PIECE + size - 1]
-        anchors = _grown(BYTE_NAMES[piece], 1, ANCHOR)
-        names = _grown(anchors, ANCHOR, size)
+        anchors = _grown(BYTE_NAMES[piece], 1, anchor_size)
+        names = _grown(anchors, anchor_size, size)
         n = len(names)
-        least = _least((anchors & ~PLACE) | np.arange(len(anchors), dtype=np.uint64), size - ANCHOR + 1)
+        least = _least((anchors & ~PLACE) | np.arange(len(anchors), dtype=np.uint64), size - anchor_size + 1)
         anchor = (least & PLACE).astype(np.int64)
         first, last = np.searchsorted(ends, low, "right"), np.searchsorted(starts, low + n, "left")
         begins = np.maximum(starts[first:last] - low, 0)
         new = np.ones(n, bool)
-        if not single:
-            new[1:] = anchor[1:] != anchor[:-1]
-            new[begins] = True
+        new[1:] = anchor[1:] != anchor[:-1]
+        new[begins] = True
         at = np.flatnonzero(new)
         text = np.searchsorted(begins, at, "right") - 1
         end = np.minimum(np.append(at[1:], n), ends[first:last][text] - low - size + 1)
         inside = end > at  # no window reaches into the next text
         at, end = at[inside], end[inside]
-        name = names[at] if single else _pair(names[at], names[end - 1] + (end - at).astype(np.uint64), 99)
+        name = _pair(names[at], names[end - 1] + (end - at).astype(np.uint64), 99)
         yield np.stack([anchors[anchor[at]].view(np.int64), name.view(np.int64), at + low, end - at])
 
 
-def _first_places(rows: np.ndarray, key: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
+def _first_places(rows: np.ndarray, key: np.ndarray, start: np.ndarray, data: np.ndarray, size: int) -> pa.RecordBatch:
     """Blocks in order of place: the first of each name, and the others, joined where they touch, without a name.
 
     So of a passage that fills a batch only one row is dealt out by its anchor.
+    With ``data``, the first ones keep the bytes that they cover.
     """
-    m, name, _, count = rows
+    m, name, at, count = rows
     order = np.lexsort((m, name))  # a stable sort
     again = np.zeros(len(m), bool)
     again[order[1:]] = (name[order[1:]] == name[order[:-1]]) & (m[order[1:]] == m[order[:-1]])
-    gone = np.flatnonzero(again)
+    gone, kept = np.flatnonzero(again), np.flatnonzero(~again)
     new = np.ones(len(gone), bool)
     new[1:] = (key[gone[1:]] != key[gone[:-1]]) | (start[gone[1:]] != (start + count)[gone[:-1]])
     heads = np.flatnonzero(new)
     joined = np.add.reduceat(count[gone], heads) if len(heads) else count[:0]
-    heads, kept = gone[heads], np.flatnonzero(~again)
+    heads = gone[heads]
     spread = _pair(key[heads].view(np.uint64), start[heads].astype(np.uint64), 98).view(np.int64)
-    columns = [np.append(m[kept], spread), np.append(name[kept], spread), np.append(key[kept], key[heads]), np.append(start[kept], start[heads]), np.append(count[kept], joined)]
-    arrays = [pa.array(c, pa.int64()) for c in columns]
-    arrays[1] = pa.array(columns[1], pa.int64(), mask=np.arange(len(columns[1])) >= len(kept))
-    return pa.RecordBatch.from_arrays(arrays, names=["m", "name", "key", "start", "count"])
+    nothing = pa.nulls(len(heads), pa.int64())
+    covered = [data[a:b].tobytes() for a, b in zip(at[kept], at[kept] + count[kept] + size - 1)] if len(data) else [None] * len(kept)
+    return pa.RecordBatch.from_arrays([pa.array(np.append(m[kept], spread)), pa.concat_arrays([pa.array(name[kept]), nothing]), pa.array(np.append(key[kept], key[heads])),
+                                       pa.array(np.append(start[kept], start[heads])), pa.array(np.append(count[kept], joined)),
+                                       pa.array(covered + [None] * len(heads), pa.binary())], names=["m", "name", "key", "start", "count", "data"])
 
 
-def _named_blocks(texts: DataFrame, size: int) -> DataFrame:
-    """Blocks of windows of all texts (key, text)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.take(pa.array(np.argsort(batch.column(0).to_numpy())))
-            key, parts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-            ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
-            starts = ends - [len(p) for p in parts]
-            found = list(_blocks(np.frombuffer(b"".join(parts), np.uint8), starts, ends, size, single=False))
-            if found:
-                rows = np.concatenate(found, 1)
-                text = np.searchsorted(ends, rows[2], "right")
-                yield _first_places(rows, key[text], rows[2] - starts[text])
+def _repeated(pieces: DataFrame, size: int, anchor_size: int, carry: bool = False) -> DataFrame:
+    """Blocks of windows of the ``pieces`` (key, start, data) that occur ``again`` as a whole, or may do so in part.
 
-    return texts.mapInArrow(run, BLOCK)
-
-
-def _named_windows(blocks: DataFrame, size: int) -> DataFrame:
-    """All single windows of the ``blocks`` (key, text, list of start and count) of each text."""
+    All others have an anchor that occurs once. With ``carry`` blocks keep their bytes.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.take(pa.array(np.argsort(batch.column(0).to_numpy())))
-            keys, parts, origins = [], [], []
-            for key, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
-                for start, count in sorted((b["start"], b["count"]) for b in wanted):
-                    keys.append(key)
-                    origins.append(start)
-                    parts.append(text[start:start + count + size - 1])
+            batch = batch.take(pa.array(np.lexsort((batch.column(1).to_numpy(), batch.column(0).to_numpy()))))
+            key, origin, parts = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
             ends = np.cumsum([len(p) for p in parts], dtype=np.int64)
             starts = ends - [len(p) for p in parts]
-            found = list(_blocks(np.frombuffer(b"".join(parts), np.uint8), starts, ends, size, single=True))
+            data = np.frombuffer(b"".join(parts), np.uint8)
+            found = list(_blocks(data, starts, ends, size, anchor_size))
             if found:
                 rows = np.concatenate(found, 1)
                 part = np.searchsorted(ends, rows[2], "right")
-                yield _first_places(rows, np.array(keys, np.int64)[part], rows[2] - starts[part] + np.array(origins, np.int64)[part])
+                yield _first_places(rows, key[part], rows[2] - starts[part] + origin[part], data if carry else data[:0], size)
 
-    return blocks.mapInArrow(run, BLOCK)
+    same = Window.partitionBy("m")
+    return (pieces.mapInArrow(run, BLOCK)
+            .withColumns({"n": F.count("name").over(same), "low": F.min("name").over(same), "high": F.max("name").over(same)})
+            .where("name IS NULL OR n > 1")
+            .withColumn("nth", F.row_number().over(Window.partitionBy("m", "name").orderBy("key", "start")))
+            .withColumn("again", F.expr("name IS NULL OR nth > 1"))
+            .where("again OR low < high")
+            .select("key", "start", "count", "again", "data"))
 
 
 def _without(texts: DataFrame, size: int) -> DataFrame:
@@ -181,33 +170,31 @@ def remove_repeated_passages(docs: DataFrame, size: int = 100, id_col: str = "do
     are judged on the input. Returns one row per input row: ``id_col``,
     ``n_bytes``, ``removed`` (start and end of each stretch that went) and
     ``kept``, the bytes that remain, which may begin inside a character. A
-    null or empty text has no bytes. ``size`` must be at least 64.
+    null or empty text has no bytes. ``size`` must be over 64.
 
     Prefix doubling: the name of a string is the pair of the names of its
-    halves, so names of 32 and of ``size`` bytes at all places come from a few
-    steps at growing offsets. Spark sorts (name, place) rows in rounds and goes
-    on only with names that are not unique. The first round has the places
-    whose 32-byte name is the least of a window of ``size`` bytes, about one in 35;
-    equal windows share it. The second compares the whole stretches around such
-    places, and the third each single window of those that differ in part.
+    halves, so the names of longer strings come from a few steps at growing
+    offsets. Spark sorts (name, place) rows in rounds of 32, 64 and ``size`` bytes
+    and goes on only with what a round leaves open. It ranks the places whose
+    name is the least of a window of ``size`` bytes, which equal windows share:
+    one in 35, then one in 18, then all. Where the name occurs once, so do the
+    windows around it. Where all bytes of these windows occur before, they are
+    repeated. Only windows that differ in part go to the next round.
     """
     texts = _keyed(docs, id_col, text_col)
-    same = Window.partitionBy("m")
-    blocks = (_named_blocks(texts.select("key", "text"), size)
-              .withColumns({"n": F.count("name").over(same), "low": F.min("name").over(same), "high": F.max("name").over(same)})
-              .where("name IS NULL OR n > 1")
-              .withColumn("nth", F.row_number().over(Window.partitionBy("m", "name").orderBy("key", "start")))
-              .withColumn("again", F.expr("name IS NULL OR nth > 1"))
-              .where("again OR low < high"))
-    blocks = stored(blocks.select("key", "start", "count", "again"), "repeated-blocks")
+    blocks = _repeated(texts.select("key", F.lit(0).cast("long").alias("start"), "text"), size, ANCHORS[0])
+    blocks = stored(blocks.drop("data"), "repeated-blocks")
 
     def by_text(rows: DataFrame) -> DataFrame:
         return rows.groupBy(F.coalesce("key", F.lit(0)).alias("key")).agg(F.collect_list(F.struct("start", "count")).alias("windows"))
 
     # Both joins deal the texts out in the same way, which Spark then does once.
-    unclear = texts.join(by_text(blocks.where("NOT again")), "key").select("key", "text", "windows")
-    nth = F.row_number().over(Window.partitionBy("m", "name").orderBy("key", "start"))
-    windows = _named_windows(unclear, size).withColumn("nth", nth).where("name IS NULL OR nth > 1")
-    repeated = blocks.where("again").select("key", "start", "count").unionByName(windows.select("key", "start", "count"))
+    cut = F.expr(f"transform(windows, w -> struct(w.start, substring(text, int(w.start + 1), int(w.count + {size - 1})) AS data))")
+    pieces = texts.join(by_text(blocks.where("NOT again")), "key").select("key", F.explode(cut).alias("piece")).select("key", "piece.start", "piece.data")
+    longer = _repeated(pieces, size, ANCHORS[1], carry=True)
+    windows = _repeated(longer.where("NOT again").select("key", "start", "data"), size, size)
+    repeated = blocks.where("again").select("key", "start", "count")
+    for found in (longer, windows):
+        repeated = repeated.unionByName(found.where("again").select("key", "start", "count"))
     return (_without(texts.join(by_text(repeated), "key", "left").select("key", "id", "text", "windows"), size)
             .withColumnRenamed("id", id_col))
