@@ -134,7 +134,7 @@ def _without(texts: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, spans = [], []
-            for text, windows in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+            for text, windows in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 cuts: list[list[int]] = []
                 for start, end in sorted((w["start"], w["start"] + w["count"] + size - 1) for w in windows or []):
                     if cuts and start <= cuts[-1][1]:
@@ -145,20 +145,21 @@ def _without(texts: DataFrame, size: int) -> DataFrame:
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 spans.append([{"start": a, "end": b} for a, b in cuts])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array([len(t) for t in batch.column(2).to_pylist()], pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
-                                             names=["id", "n_bytes", "removed", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(t) for t in batch.column(1).to_pylist()], pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
+                                             names=["key", "n_bytes", "removed", "kept"])
 
-    return texts.mapInArrow(run, "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    return texts.mapInArrow(run, "key long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(key, id, text) with keys that are unique and sort as the ids, which serve themselves if they can."""
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame | None]:
+    """Texts with keys that are unique and sort as the ids, and the id of each key unless the ids themselves can serve."""
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("text"))
     if texts.groupBy("id").count().where("id IS NULL OR count > 1").isEmpty():
-        return texts.select(F.coalesce("id", F.lit(0)).alias("key"), "id", "text")
+        return texts.select(F.coalesce("id", F.lit(0)).alias("key"), "text"), None
     texts = stored(texts.withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
-    order = positions_within_groups(texts.select("row", F.struct("id", "row").alias("place")), [], "place", name="key")
-    return stored(texts.join(order.select("row", F.coalesce("key", F.lit(0)).alias("key")), "row").select("key", "id", "text"), "keyed-texts")
+    order = positions_within_groups(texts.select("row", "id", F.struct("id", "row").alias("place")), [], "place", name="key")
+    order = stored(order.select("row", "id", F.coalesce("key", F.lit(0)).alias("key")), "text-keys")
+    return texts.drop("id").join(order, "row").select("key", "text"), order.select("key", "id")
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,7 +182,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 100, id_col: str = "do
     windows around it. Where all bytes of these windows occur before, they are
     repeated. Only windows that differ in part go to the next round.
     """
-    texts = _keyed(docs, id_col, text_col)
+    texts, ids = _keyed(docs, id_col, text_col)
     blocks = _repeated(texts.select("key", F.lit(0).cast("long").alias("start"), "text"), size, ANCHORS[0])
     blocks = stored(blocks.drop("data"), "repeated-blocks")
 
@@ -196,5 +197,5 @@ def remove_repeated_passages(docs: DataFrame, size: int = 100, id_col: str = "do
     repeated = blocks.where("again").select("key", "start", "count")
     for found in (longer, windows):
         repeated = repeated.unionByName(found.where("again").select("key", "start", "count"))
-    return (_without(texts.join(by_text(repeated), "key", "left").select("key", "id", "text", "windows"), size)
-            .withColumnRenamed("id", id_col))
+    kept = _without(texts.join(by_text(repeated), "key", "left").select("key", "text", "windows"), size)
+    return kept.withColumnRenamed("key", id_col) if ids is None else kept.join(ids, "key").select(F.col("id").alias(id_col), *kept.columns[1:])
