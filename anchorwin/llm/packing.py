@@ -98,7 +98,7 @@ class SequencePacker:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
-                   contexts: tuple[int, ...] = CONTEXTS, remember: int = REMEMBERED_WORDS) -> DataFrame:
+                   contexts: tuple[int, ...] = CONTEXTS, remember: int = REMEMBERED_WORDS, forget: bool = False) -> DataFrame:
     """Cut all documents into pieces and lay these out in training sequences.
 
     Returns one row per piece: ``id_col``, ``start`` (ids of its document
@@ -111,6 +111,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
     Each task packs the documents it reads, about two million ids at a time,
     so nothing is shuffled and no task holds more than that and one document,
     beside the ids of up to twice ``remember`` words, which save time only.
+    With ``forget`` a task frees these at its end instead of leaving them to the
+    next one, so that steps which follow in the same workers have the memory.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer, end_id, remember)
@@ -123,12 +125,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
             return pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names=names)
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                packer.add(doc, encoder.encode(text.as_py()))
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(t.as_py() for t in batch.column(1))):
+                packer.add(doc, ids)
                 if packer.waiting >= ROUND_TOKENS:
                     packer.pack()
                     yield rows()
         packer.finish()
+        if forget:
+            text_encoder.cache_clear()
         yield rows()
 
     return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))

@@ -58,8 +58,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), kinds)], names=list(row))
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                texts.append(encoder.encode(text.as_py()))
+            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(t.as_py() for t in batch.column(1))):
+                texts.append(ids)
                 docs.append(doc)
                 starts.append(starts[-1] + len(texts[-1]) // 4)
                 if starts[-1] >= BLOCK_IDS:

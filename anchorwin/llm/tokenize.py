@@ -6,8 +6,10 @@ import functools
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 
 WORD_BREAK = re.compile(r"(?<=\S) (?=\S)")
+CHARS_AT_ONCE = 1_000_000
 REMEMBERED_WORDS = 600_000  # of each kind; about 170 bytes a word
 
 
@@ -38,24 +40,45 @@ class TextEncoder:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str | None) -> bytes:
-        first, *words = (text or "").split(" ")
-        new = set(words).difference(self.known)
-        if not all(w and not w[0].isspace() and not w[-1].isspace() for w in (first, *new)):
-            first, *words = WORD_BREAK.split(text or "")  # some space stands beside another
-            new = set(words).difference(self.known)
-        once = new.difference(self.met_once)
-        self.known.update((w, self.met_once.pop(w)) for w in new.difference(once))
-        learnt = dict(zip(once, self._encoded([" " + w for w in once]))) if once else {}
+        """The ids of one text."""
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; the new words of many texts go to the tokenizer in one call."""
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append(text or "")
+            size += len(waiting[-1])
+            if size > CHARS_AT_ONCE:
+                yield from self._encode_together(waiting)
+                waiting, size = [], 0
+        yield from self._encode_together(waiting)
+
+    def _encode_together(self, texts: list[str]) -> Iterator[bytes]:
+        cut, fresh, again = [], set(), set()
+        for text in texts:
+            words = text.split(" ")
+            new = set(words[1:]).difference(self.known)
+            if not all(w and not w[0].isspace() and not w[-1].isspace() for w in (words[0], *new)):
+                words = WORD_BREAK.split(text)  # some space stands beside another
+                new = set(words[1:]).difference(self.known)
+            again |= fresh & new
+            fresh |= new
+            cut.append(words)
+        once = fresh.difference(self.met_once)
+        self.known.update((w, self.met_once.pop(w)) for w in fresh.difference(once))
+        codes = self._encoded([*(" " + w for w in once), *(words[0] for words in cut)])
+        learnt = dict(zip(once, codes))
         self.known.update(learnt)
-        ids = b"".join([*self._encoded([first]), *map(self.known.__getitem__, words), self.end])
-        for w in once:
+        for first, words in zip(codes[len(once):], cut):
+            yield b"".join([first, *map(self.known.__getitem__, words[1:]), self.end])
+        for w in once.difference(again):
             del self.known[w]
-        self.met_once.update(learnt)
+            self.met_once[w] = learnt[w]
         if len(self.met_once) > self.remember:
             self.met_once = {}
         if len(self.known) > self.remember:
             self.known, self.met_once = {}, self.known
-        return ids
 
 
 @functools.lru_cache(maxsize=1)
