@@ -58,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the documents' token ids out in training sequences, with little memory, as earlier steps' workers still hold some."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2, remember=250_000)
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2, remember=250_000, forget=True)
 
 
 STAGES = [("quality", drop_poor), ("exact copies", drop_copies), ("near copies", drop_near_copies), ("mix", mix), ("pack", pack)]
