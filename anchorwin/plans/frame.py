@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +26,23 @@ class ModelFrame:
     df: DataFrame                 # one row per cohort stay
     block_features: list[str]     # the structured first-day feature columns
     missing_flags: list[str]      # their missing indicators
+    blocks: dict[str, list[str]] = field(default_factory=dict)  # the feature columns of each block
 
 
-def block_tables(st: RunStore) -> list[DataFrame]:
-    """The six structured first-day blocks (vitals cleaned, for every stay)."""
+def block_tables(st: RunStore, names: Sequence[str] = ("vitals", "labs", "inputs", "outputs", "prescriptions", "procedures")) -> dict[str, DataFrame]:
+    """The structured first-day blocks (vitals cleaned, for every stay), stored for all jobs that read them."""
     t = st.tables
-    return [FJ.build_vital_features_clean(st), FJ.build_lab_features(st),
-            FT.input_features(t["inputevents"], t["icu_stays"]),
-            FT.output_features(t["outputevents"], t["icu_stays"]),
-            FT.prescription_features(t["prescriptions"], t["icu_stays"]),
-            FT.procedure_features(t["procedureevents"], t["icu_stays"])]
+    builds = {"vitals": lambda: FJ.build_vital_features_clean(st), "labs": lambda: FJ.build_lab_features(st),
+              "inputs": lambda: FT.input_features(t["inputevents"], t["icu_stays"]),
+              "outputs": lambda: FT.output_features(t["outputevents"], t["icu_stays"]),
+              "prescriptions": lambda: FT.prescription_features(t["prescriptions"], t["icu_stays"]),
+              "procedures": lambda: FT.procedure_features(t["procedureevents"], t["icu_stays"])}
+    return {name: st.cached(f"blocks/{name}", builds[name]) for name in names}
+
+
+def note_block(st: RunStore) -> DataFrame:
+    """First-day note features of every stay, stored for all jobs that read them."""
+    return st.cached("blocks/notes", lambda: FT.note_features(st.tables["icu_radiology_notes"], st.tables["icu_stays"]))
 
 
 def cohort_filter(task: str):
@@ -45,9 +53,12 @@ def cohort_filter(task: str):
     return C.known("los")
 
 
-def build_model_frame(st: RunStore, task: str = "binary", blocks: bool = True, notes: bool = True) -> ModelFrame:
+def build_model_frame(st: RunStore, task: str = "binary", blocks: bool = True, notes: bool = True,
+                      admissions: bool = True) -> ModelFrame:
     """Join context, note features and (optionally) every feature block to the task's cohort.
 
+    Without ``admissions`` the context is what stays and patients tell.
+
     Missing flags are taken before any filling. Targets: ``days`` (remaining
     days) and ``y_log`` for regression, ``label`` for classification,
     ``duration``/``event`` for survival.
@@ -55,16 +66,20 @@ def build_model_frame(st: RunStore, task: str = "binary", blocks: bool = True, n
     t = st.tables
     stays = t["icu_stays"]
     cohort = stays.where(cohort_filter(task)).select("stay_id", "los")
-    ctx = ST.stay_context(stays, t["icu_patients"], t["admissions"]).drop("hadm_id")
+    if admissions:
+        ctx = ST.stay_context(stays, t["icu_patients"], t["admissions"]).drop("hadm_id")
+    else:
+        ctx = stays.select("stay_id", "subject_id", *P.CAT4[1:]).join(t["icu_patients"].select("subject_id", "gender", "anchor_age"), "subject_id", "left")
     df = cohort.join(ctx, "stay_id", "inner")
     if notes:
-        df = df.join(FT.note_features(t["icu_radiology_notes"], stays), "stay_id", "left")
-    feats, flags = [], []
+        df = df.join(note_block(st), "stay_id", "left")
+    feats, flags, sources = [], [], {}
     if blocks:
-        for block in block_tables(st):
+        for name, block in block_tables(st).items():
             cols = [c for c in block.columns if c not in ("stay_id", "subject_id", "hadm_id")]
             df = df.join(block.select("stay_id", *cols), "stay_id", "left")
             feats += cols
+            sources[name] = cols
         flags = [f"{c}_missing" for c in feats]
         df = df.selectExpr("*", *[f"CAST(`{c}` IS NULL AS INT) AS `{c}_missing`" for c in feats])
     los = F.col("los")
@@ -75,7 +90,7 @@ def build_model_frame(st: RunStore, task: str = "binary", blocks: bool = True, n
         "survival": {"duration": los - 1, "event": F.lit(1)},
         "score": {},
     }[task]
-    return ModelFrame(df.withColumns(targets) if targets else df, feats, flags)
+    return ModelFrame(df.withColumns(targets) if targets else df, feats, flags, sources)
 
 
 def run_model_frame(spark: SparkSession, root: str) -> DataFrame:

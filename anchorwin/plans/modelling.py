@@ -122,7 +122,7 @@ def save_importances(st: RunStore, name: str, model, encoder: EncoderModel) -> N
 
 def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categorical: Sequence[str],
                           categorical_impute: str, models: Sequence[tuple], text_k: int = 0,
-                          blocks: bool = False, with_block_flags: bool = False, order: list | None = None,
+                          with_block_flags: bool = False, order: list | None = None,
                           write_predictions: bool = False, importances: bool = False,
                           split: str = "rows", mf: ModelFrame | None = None) -> DataFrame:
     """Fit and evaluate remaining-days regressors on one feature set.
@@ -131,8 +131,8 @@ def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categ
     'ridge', 'elastic_net', 'forest', 'gbt'. Targets are ``log(1 + days)``;
     metrics are in days after ``exp(p) - 1`` clipped at 0.
     """
-    spark, sources = st.spark, st.source_state()
-    mf = mf or build_model_frame(st, "regression", blocks=blocks)
+    spark, state = st.spark, st.state_with(models=models, text_k=text_k)
+    mf = mf or build_model_frame(st, "regression", blocks=False)
     frame = mf.df
     nums = list(numeric) + (mf.block_features + mf.missing_flags if with_block_flags else [])
     if split == "rows":
@@ -185,19 +185,19 @@ def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categ
         write_report(preds, st.path(f"{name}/test_predictions"), single_file=False)
     enc.unpersist()
     stored = st.save(metrics, f"{name}/metrics_table")
-    st.finish(name, sources)
+    st.finish(name, state)
     return stored
 
 
 CONTEXT_CATS = [*P.CAT8, "icu_admit_weekend", "has_rad_24h"]
+BASELINE_MODELS = [("median", "median", {}), ("ridge", "ridge", {"alpha": 1.0}),
+                   ("forest", "random_forest", {"trees": 300, "min_leaf": 10})]
 
 
 def run_baseline_experiment(spark: SparkSession, root: str) -> DataFrame:
     """Median, ridge and forest regressors of remaining days on admission context."""
-    models = [("median", "median", {}), ("ridge", "ridge", {"alpha": 1.0}),
-              ("forest", "random_forest", {"trees": 300, "min_leaf": 10})]
     return regression_experiment(RunStore(spark, root), "baseline_experiment", P.CONTEXT_NUMERIC, CONTEXT_CATS,
-                                 "mode", models, write_predictions=True, importances=True)
+                                 "mode", BASELINE_MODELS, write_predictions=True, importances=True)
 
 
 def run_vitals_experiment(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +220,7 @@ def _vitals_regression(st: RunStore, numeric: list[str], models) -> DataFrame:
     clean = FJ.build_vital_features_clean(st)
     miss = FJ.vital_missingness(clean).select("stay_id", *[f"{c}_missing" for c in vitals],
                                               "any_vital_missing", "all_vital_missing")
-    base = build_model_frame(st, "regression", blocks=False)
+    base = build_model_frame(st, "regression", blocks=False, notes=False, admissions=False)
     mf = ModelFrame(base.df.join(clean, "stay_id", "left").join(miss, "stay_id", "left"), [], [])
     return regression_experiment(st, "vitals_experiment", numeric, P.CAT4, "missing", models,
                                  order=[F.desc("r2")], mf=mf)
@@ -230,8 +230,9 @@ def run_clinical_experiment(spark: SparkSession, root: str) -> DataFrame:
     """Median, ridge and boosted trees on all six structured first-day blocks."""
     models = [("median", "median", {}), ("ridge", "ridge", {"alpha": 1.0}),
               ("gbt", "gradient_boosting", {"rounds": 220, "min_leaf": 50})]
-    return regression_experiment(RunStore(spark, root), "clinical_experiment", ["anchor_age"], P.CAT4, "missing",
-                                 models, blocks=True, with_block_flags=True, order=[F.desc("r2")])
+    st = RunStore(spark, root)
+    return regression_experiment(st, "clinical_experiment", ["anchor_age"], P.CAT4, "missing", models, with_block_flags=True,
+                                 order=[F.desc("r2")], mf=build_model_frame(st, "regression", notes=False, admissions=False))
 
 
 def run_notes_experiment(spark: SparkSession, root: str) -> DataFrame:
@@ -280,12 +281,31 @@ def _balanced_weights(train: DataFrame, label: str, classes: Sequence[str]):
     return w, n
 
 
-def classification_experiment(st: RunStore, task: str, classes: Sequence[str], text_k: int = 60,
-                              trees: int = 300, min_leaf: int = 8) -> DataFrame:
+CLASSIFIERS = {"text_k": 60, "trees": 300, "min_leaf": 8}
+
+
+def fit_classifiers(train: DataFrame, classes: Sequence[str], trees: int = CLASSIFIERS["trees"], min_leaf: int = CLASSIFIERS["min_leaf"],
+                    kinds: Sequence[str] = ("logistic", "forest")) -> dict:
+    """The chosen models on encoded rows (``features``, ``label``), with classes of equal total weight.
+
+    The logistic penalty is L2 with C 1.
+    """
+    weight, n = _balanced_weights(train, "label", classes)
+    rows = train.withColumns({"label_idx": (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1).cast("double"), "weight": weight})
+    shared = {"featuresCol": "features", "labelCol": "label_idx", "weightCol": "weight"}
+    estimators = {"logistic": LogisticRegression(**shared, family="binomial" if len(classes) == 2 else "multinomial", regParam=1.0 / max(n, 1),
+                                                 elasticNetParam=0.0, standardization=False, maxIter=3000),
+                  "forest": RandomForestClassifier(**shared, numTrees=trees, minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt",
+                                                   maxDepth=FOREST_DEPTH, maxBins=TREE_BINS, seed=SEED)}
+    return {kind: estimators[kind].fit(rows) for kind in kinds}
+
+
+def classification_experiment(st: RunStore, task: str, classes: Sequence[str], text_k: int = CLASSIFIERS["text_k"],
+                              trees: int = CLASSIFIERS["trees"], min_leaf: int = CLASSIFIERS["min_leaf"]) -> DataFrame:
     """Majority, logistic and forest classifiers on all first-day features, fold 0 held out."""
     from anchorwin.plans.splits import stratified_patient_folds
 
-    spark, sources = st.spark, st.source_state()
+    spark, state = st.spark, st.state_with(text_k=text_k, trees=trees, min_leaf=min_leaf)
     name = "binary_experiment" if task == "binary" else "three_class_experiment"
     mf = build_model_frame(st, task, blocks=True)
     label_col = "binary_class" if task == "binary" else "three_class"
@@ -298,20 +318,9 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
     train = frame.where(F.col("side") == "train")
     numeric = BASE_NUMERIC + mf.block_features + mf.missing_flags
     encoder = FeatureEncoder(numeric, P.CAT8, text_cols, numeric_impute="median", categorical_impute="mode").fit(train)
-    weight, n_train = _balanced_weights(train, "label", classes)
-    idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1
-    enc = encoder.transform(frame, ["stay_id", "subject_id", "label", "side"]) \
-        .withColumn("label_idx", idx.cast("double")).withColumn("weight", weight).persist()
+    enc = encoder.transform(frame, ["stay_id", "subject_id", "label", "side"]).persist()
     tr, te = enc.where(F.col("side") == "train"), enc.where(F.col("side") == "test")
-    family = "binomial" if len(classes) == 2 else "multinomial"
-    fitted = {
-        "logistic": LogisticRegression(featuresCol="features", labelCol="label_idx", weightCol="weight",
-                                       family=family, regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
-                                       standardization=False, maxIter=3000).fit(tr),
-        "forest": RandomForestClassifier(featuresCol="features", labelCol="label_idx", weightCol="weight",
-                                         numTrees=trees, minInstancesPerNode=min_leaf,
-                                         featureSubsetStrategy="sqrt", maxDepth=FOREST_DEPTH, maxBins=TREE_BINS, seed=SEED).fit(tr),
-    }
+    fitted = fit_classifiers(tr, classes, trees, min_leaf)
     majority = train.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()["label"]
     scored = {"majority": te.select("stay_id", "label", F.lit(majority).alias("pred"), F.lit(None).cast("double").alias("p_short"))}
     class_arr = F.array(*[F.lit(c) for c in classes])
@@ -365,7 +374,7 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
         spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite").text(path + "/metadata")
     enc.unpersist()
     stored = st.save(metrics, f"{name}/metrics_table")
-    st.finish(name, sources)
+    st.finish(name, state)
     return stored
 
 
@@ -394,7 +403,7 @@ def coefficient_table(spark: SparkSession, model: CoxModel) -> DataFrame:
 
 def survival_experiment(st: RunStore, penalizer: float = 0.1) -> DataFrame:
     """Cox model of time to discharge after day one; returns its metrics row."""
-    spark, sources = st.spark, st.source_state()
+    spark, state = st.spark, st.state_with(penalizer=penalizer)
     mf = build_model_frame(st, "survival", blocks=True)
     frame = st.save(S.split_groups(mf.df, "subject_id", 0.2, SEED), "survival_experiment/model_frame")
     train = frame.where(F.col("side") == "train")
@@ -404,7 +413,7 @@ def survival_experiment(st: RunStore, penalizer: float = 0.1) -> DataFrame:
     slots = [s for s, src in encoder.slots if not (s.startswith("num__") and encoder.state.stds.get(src, 0.0) == 0.0)]
     enc = encoder.transform_array(frame, ["stay_id", "subject_id", "duration", "event", "side"], "x", slots).persist()
     tr, te = enc.where(F.col("side") == "train"), enc.where(F.col("side") == "test")
-    model = fit_cox(tr, "x", slots, penalizer=penalizer)
+    model = fit_cox(tr, "x", slots, penalizer=penalizer, unit_deviation=True)
     scored = enc.withColumn("hazard", model.partial_hazard("x"))
     c_train = SV.concordance_index(scored.where(F.col("side") == "train"), "duration", "hazard", "event")
     c_test = SV.concordance_index(scored.where(F.col("side") == "test"), "duration", "hazard", "event")
@@ -419,18 +428,18 @@ def survival_experiment(st: RunStore, penalizer: float = 0.1) -> DataFrame:
     curves = st.save(SV.kaplan_meier(test_groups, "duration", "event", ["risk_group"]).withColumnRenamed("time", "duration_days"),
                      "survival_experiment/curves_table")
     write_report(curves, st.path("survival_experiment/kaplan_meier"), single_file=False)
-    base = SV.baseline_cumulative_hazard(scored.where(F.col("side") == "train"), "duration", "event", "hazard")
+    st.save(SV.baseline_hazard_steps(scored.where(F.col("side") == "train"), "duration", "event", "hazard"), "survival_experiment/models/cox/baseline_hazard")
     sizes = {r["side"]: r["count"] for r in frame.groupBy("side").count().collect()}
     meta = {"task": "survival", "model_name": "cox", "target": "time_to_icu_discharge_after_24h", "classes": [], "feature_columns": slots,
             "feature_count": len(numeric) + len(P.CAT8), "training_rows": sizes.get("train", 0), "test_rows": sizes.get("test", 0),
             "encoder": json.loads(encoder.to_json()), "model": json.loads(model.to_json()),
-            "baseline_hazard": base.tolist()}
+            "baseline_hazard": st.path("survival_experiment/models/cox/baseline_hazard")}
     spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite") \
         .text(st.path("survival_experiment/models/cox/metadata"))
     write_report(metrics, st.path("survival_experiment/metrics"))
     enc.unpersist()
     stored = st.save(metrics, "survival_experiment/metrics_table")
-    st.finish("survival_experiment", sources)
+    st.finish("survival_experiment", state)
     return stored
 
 
@@ -451,12 +460,14 @@ def extreme_effects(coefs: DataFrame, k: int = 8, max_p: float = 0.001) -> DataF
 
 EXPERIMENTS = {"baseline_experiment": run_baseline_experiment, "binary_experiment": run_binary_experiment,
                "three_class_experiment": run_three_class_experiment, "survival_experiment": run_survival_experiment}
+SETTINGS = {"baseline_experiment": {"models": BASELINE_MODELS, "text_k": 0}, "binary_experiment": CLASSIFIERS,
+            "three_class_experiment": CLASSIFIERS, "survival_experiment": {"penalizer": 0.1}}
 TASKS = {"classification_binary": "binary_experiment", "classification_three_class": "three_class_experiment"}
 
 
 def stored_output(st: RunStore, experiment: str, table: str = "metrics_table") -> DataFrame:
-    """A stored table of an experiment, which runs first unless it has over the present source files."""
-    if not st.finished(experiment):
+    """A stored table of an experiment, which runs first unless it has with its full settings over the present source files."""
+    if not st.finished(experiment, st.state_with(**SETTINGS[experiment])):
         EXPERIMENTS[experiment](st.spark, st.root)
     return st.spark.read.parquet(st.path(f"{experiment}/{table}"))
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from anchorwin.session import output_root
-from anchorwin.sources.sinks import write_features, write_report
+from anchorwin.sources.sinks import fingerprint, load_or_build, write_features, write_report
 from anchorwin.sources.tables import Tables
 
+# Raise this number when a feature or model is computed in another way, so stored ones are not used again.
+RULES = 3
+
 
 class RunStore:
     """Output folders of the jobs run over one data root.
@@ -41,13 +45,21 @@ class RunStore:
         return f"{row[0]}:{row[1]}"
 
     def finish(self, job: str, state: str) -> None:
-        """Note that the outputs of ``job`` belong to the source files of ``state``."""
+        """Note that the outputs of ``job`` belong to ``state``."""
         self.save(self.spark.createDataFrame([(state,)], "state string"), f"{job}/sources")
 
-    def finished(self, job: str) -> bool:
-        """Whether ``job`` has run to its end over the source files as they are now."""
+    def state_with(self, **settings) -> str:
+        """State of the source files, the library's rules and a job's settings together."""
+        return f"{self.source_state()}:{fingerprint({'rules': RULES, **settings})}"
+
+    def cached(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name``, built again only if the source files or the rules have changed."""
+        return load_or_build(self.spark, self.path(name), build, self.state_with())
+
+    def finished(self, job: str, state: str | None = None) -> bool:
+        """Whether ``job`` has run to its end in ``state`` (by default: over the source files as they are now)."""
         try:
-            return self.spark.read.parquet(self.path(f"{job}/sources")).first()["state"] == self.source_state()
+            return self.spark.read.parquet(self.path(f"{job}/sources")).first()["state"] == (state or self.source_state())
         except AnalysisException:
             return False
 

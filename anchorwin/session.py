@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from multiprocessing.pool import ThreadPool
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
@@ -39,6 +43,12 @@ def get_spark(master: str = "local[*]", app_name: str = "anchorwin",
     return spark
 
 
+def run_together(spark: SparkSession, calls: Sequence[Callable[[], Any]]) -> list:
+    """Results of independent Spark jobs that share the cluster instead of waiting for each other."""
+    with ThreadPool(max(1, len(calls))) as pool:
+        return pool.map(lambda call: call(), [inheritable_thread_target(spark)(call) for call in calls])
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

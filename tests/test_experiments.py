@@ -39,9 +39,13 @@ def test_survival_outputs_agree_with_each_other(spark, sf0001):
             assert r.survival == pytest.approx(1 - gone / size, abs=1e-9)
 
 
-def test_classifiers_reports_and_scores(spark, sf0001):
+def test_classifiers_reports_and_scores(spark, sf0001, monkeypatch):
     st = RunStore(spark, sf0001)
     modelling.classification_experiment(st, "binary", modelling.P.BINARY_CLASSES, text_k=5, trees=20)
+    assert not st.finished("binary_experiment", st.state_with(**modelling.CLASSIFIERS))  # smaller models never pass for the full ones
+    small = {"text_k": 5, "trees": 20, "min_leaf": 8}
+    monkeypatch.setitem(modelling.SETTINGS, "binary_experiment", small)
+    monkeypatch.setitem(modelling.SETTINGS, "three_class_experiment", small)
     modelling.classification_experiment(st, "three_class", modelling.P.THREE_CLASSES, text_k=5, trees=20)
     known_stays = read_table(spark, sf0001, "icu_stays").where(known("los")).count()
     models = modelling.run_saved_model_catalog(spark, sf0001).collect()

@@ -67,13 +67,14 @@ def test_roc_auc_counts_ties_half(spark):
     assert EV.roc_auc(df, "y", "s").first()["auc"] == pytest.approx(brute)
 
 
-def test_first_step_at_or_above_matches_a_linear_search(spark):
-    from anchorwin.plans.scoring import first_step_at_or_above
+def test_first_time_at_or_above_matches_a_linear_search(spark):
+    from anchorwin.operators.survival import first_time_at_or_above
 
     steps = [(0.5, 0.1), (1.0, 0.1), (2.0, 0.4), (3.5, 0.9), (5.0, 1.7)]   # a repeated cumulative value
     values = [None, 0.0, 0.05, 0.1, 0.2, 0.4, 0.41, 0.9, 1.69, 1.7, 1.71, 50.0, float("inf")]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
-    got = {r["i"]: r["t"] for r in first_step_at_or_above(df, "v", steps, "t").collect()}
+    got = {r["i"]: r["t"] for r in first_time_at_or_above(df, "v", spark.createDataFrame(steps, "time double, hazard double"), "t").collect()}
+    assert len(got) == len(values)
     for i, v in enumerate(values):
         want = None if v is None else next((t for t, h in steps if h >= v), None)
         assert got[i] == want, (v, got[i], want)
