@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from anchorwin.plans import cohort, feature_jobs
+from anchorwin.plans.features import vital_item_map
 from anchorwin.sources.schemas import RAW_SCHEMAS
 
 START = datetime(2150, 1, 1, 8, 0)
@@ -98,6 +99,14 @@ def test_procedures(spark, root):
           proc_any_ventilation_24h=1, proc_any_imaging_24h=0, proc_item_225792_count_24h=2, proc_item_225792_mean_value_24h=150.0, proc_item_224275_mean_value_24h=None)
 
 
+def test_vital_items_are_known_by_their_whole_label(spark):
+    labels = ["Heart Rate", "heart rate", "Heart Rate Alarm - High", "Arterial Blood Pressure systolic", "Respiratory Rate", "Temperature Fahrenheit",
+              "temperature fahrenheit", "SpO2", " SpO2", None]
+    found = vital_item_map(spark.createDataFrame(list(enumerate(labels)), "itemid long, label string")).collect()
+    assert sorted((r.itemid, r.vital, r.is_fahrenheit) for r in found) == [
+        (0, "heart_rate", 0), (1, "heart_rate", 0), (3, "sbp", 0), (4, "resp_rate", 0), (5, "temperature", 1), (6, "temperature", 0), (7, "spo2", 0)]
+
+
 def test_every_block_has_one_row_per_stay(spark, root):
     audit = feature_jobs.run_feature_grain_audit(spark, root).collect()
     assert len(audit) == 7 and {r["duplicate_keys"] for r in audit} == {0}
