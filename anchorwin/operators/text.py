@@ -112,7 +112,7 @@ def fit_svd(weights: DataFrame, vocabulary: DataFrame, id_col: str, k: int) -> t
 
     Returns the terms (sorted), the vectors as a terms-by-k array, each
     signed so that its largest-magnitude entry is positive, and the
-    singular values. ``k`` is capped at the vocabulary size.
+    singular values. Vectors beyond the rank of the matrix are zero.
     """
     terms, index = _indexed(vocabulary)
     dim = len(terms)
@@ -131,7 +131,8 @@ def fit_svd(weights: DataFrame, vocabulary: DataFrame, id_col: str, k: int) -> t
     single_threaded_blas()
     vals, vecs = np.linalg.eigh(gram)
     order = np.argsort(vals)[::-1][: min(k, dim)]
-    vecs = vecs[:, order]
+    # Directions in which no document points hold only rounding errors, which a model would scale up.
+    vecs = vecs[:, order] * (vals[order] > vals.max() * 1e-12)
     for c in range(vecs.shape[1]):
         if vecs[np.argmax(np.abs(vecs[:, c])), c] < 0:
             vecs[:, c] = -vecs[:, c]

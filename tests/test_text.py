@@ -32,3 +32,12 @@ def test_components_match_numpy_svd(spark):
     for i, sid in enumerate(ids):
         for c in range(3):
             assert proj[(sid, c + 1)] == pytest.approx(float(x[i] @ vectors[:, c]), abs=1e-10)
+
+
+def test_components_beyond_the_rank_are_zero(spark):
+    docs = spark.createDataFrame(DOCS, "stay_id long, rad_text_24h string")
+    tf = TX.term_frequencies(docs, "stay_id", "rad_text_24h", TX.default_stop_words(spark))
+    vocab = TX.choose_vocabulary(tf, docs.count(), min_df=1, max_features=50)
+    _, vectors, sing = TX.fit_svd(TX.tfidf(tf, vocab, "stay_id"), vocab, "stay_id", k=12)
+    assert np.abs(vectors[:, :5]).max(axis=0).min() > 0 and sing[4] > 1e-3  # five notes have words
+    assert not vectors[:, 5:].any()
