@@ -294,7 +294,7 @@ def fit_classifiers(train: DataFrame, classes: Sequence[str], trees: int = CLASS
     rows = train.withColumns({"label_idx": (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1).cast("double"), "weight": weight})
     shared = {"featuresCol": "features", "labelCol": "label_idx", "weightCol": "weight"}
     estimators = {"logistic": LogisticRegression(**shared, family="binomial" if len(classes) == 2 else "multinomial", regParam=1.0 / max(n, 1),
-                                                 elasticNetParam=0.0, standardization=False, maxIter=3000),
+                                                 elasticNetParam=0.0, standardization=False, maxIter=300),
                   "forest": RandomForestClassifier(**shared, numTrees=trees, minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt",
                                                    maxDepth=FOREST_DEPTH, maxBins=TREE_BINS, seed=SEED)}
     return {kind: estimators[kind].fit(rows) for kind in kinds}
