@@ -149,7 +149,8 @@ def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categ
     encoder = FeatureEncoder(nums, categorical, text_cols, numeric_impute="median",
                              categorical_impute=categorical_impute, scale=True).fit(train)
     keep = ["stay_id", "days", "y_log", "side"]
-    enc = encoder.transform(frame, keep).persist()
+    # Fits run hundreds of small jobs; over stored rows none of them carries the encoding with it.
+    enc = st.save(encoder.transform(frame, keep), f"{name}/encoded")
     tr, te = enc.where(F.col("side") == "train"), enc.where(F.col("side") == "test")
     results, preds = [], te.select("stay_id", "days")
     for kind, model_name, params in models:
@@ -183,7 +184,6 @@ def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categ
     write_report(metrics, st.path(f"{name}/metrics"))
     if write_predictions:
         write_report(preds, st.path(f"{name}/test_predictions"), single_file=False)
-    enc.unpersist()
     stored = st.save(metrics, f"{name}/metrics_table")
     st.finish(name, state)
     return stored
@@ -294,7 +294,7 @@ def fit_classifiers(train: DataFrame, classes: Sequence[str], trees: int = CLASS
     rows = train.withColumns({"label_idx": (F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("label")) - 1).cast("double"), "weight": weight})
     shared = {"featuresCol": "features", "labelCol": "label_idx", "weightCol": "weight"}
     estimators = {"logistic": LogisticRegression(**shared, family="binomial" if len(classes) == 2 else "multinomial", regParam=1.0 / max(n, 1),
-                                                 elasticNetParam=0.0, standardization=False, maxIter=300),
+                                                 elasticNetParam=0.0, standardization=False, maxIter=3000),
                   "forest": RandomForestClassifier(**shared, numTrees=trees, minInstancesPerNode=min_leaf, featureSubsetStrategy="sqrt",
                                                    maxDepth=FOREST_DEPTH, maxBins=TREE_BINS, seed=SEED)}
     return {kind: estimators[kind].fit(rows) for kind in kinds}
@@ -318,7 +318,7 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
     train = frame.where(F.col("side") == "train")
     numeric = BASE_NUMERIC + mf.block_features + mf.missing_flags
     encoder = FeatureEncoder(numeric, P.CAT8, text_cols, numeric_impute="median", categorical_impute="mode").fit(train)
-    enc = encoder.transform(frame, ["stay_id", "subject_id", "label", "side"]).persist()
+    enc = st.save(encoder.transform(frame, ["stay_id", "subject_id", "label", "side"]), f"{name}/encoded")
     tr, te = enc.where(F.col("side") == "train"), enc.where(F.col("side") == "test")
     fitted = fit_classifiers(tr, classes, trees, min_leaf)
     majority = train.groupBy("label").count().orderBy(F.desc("count"), F.asc("label")).first()["label"]
@@ -372,7 +372,6 @@ def classification_experiment(st: RunStore, task: str, classes: Sequence[str], t
                 "feature_columns": [s for s, _ in encoder.slots], "encoder": json.loads(encoder.to_json()),
                 "model_type": type(model).__name__}
         spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite").text(path + "/metadata")
-    enc.unpersist()
     stored = st.save(metrics, f"{name}/metrics_table")
     st.finish(name, state)
     return stored
@@ -411,7 +410,7 @@ def survival_experiment(st: RunStore, penalizer: float = 0.1) -> DataFrame:
     encoder = FeatureEncoder(numeric, P.CAT8, (), numeric_impute="median", categorical_impute="missing").fit(train)
     # Constant slots carry no information and are left out of the fit.
     slots = [s for s, src in encoder.slots if not (s.startswith("num__") and encoder.state.stds.get(src, 0.0) == 0.0)]
-    enc = encoder.transform_array(frame, ["stay_id", "subject_id", "duration", "event", "side"], "x", slots).persist()
+    enc = st.save(encoder.transform_array(frame, ["stay_id", "subject_id", "duration", "event", "side"], "x", slots), "survival_experiment/encoded")
     tr, te = enc.where(F.col("side") == "train"), enc.where(F.col("side") == "test")
     model = fit_cox(tr, "x", slots, penalizer=penalizer, unit_deviation=True)
     scored = enc.withColumn("hazard", model.partial_hazard("x"))
@@ -437,7 +436,6 @@ def survival_experiment(st: RunStore, penalizer: float = 0.1) -> DataFrame:
     spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite") \
         .text(st.path("survival_experiment/models/cox/metadata"))
     write_report(metrics, st.path("survival_experiment/metrics"))
-    enc.unpersist()
     stored = st.save(metrics, "survival_experiment/metrics_table")
     st.finish("survival_experiment", state)
     return stored
