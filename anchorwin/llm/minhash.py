@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anchorwin.llm.components import connected_components
+from anchorwin.llm.memory import tidy
 from anchorwin.llm.shingles import U64, constants, mix64, shingle_sets
 from anchorwin.operators.relational import bounded_broadcast
 from anchorwin.sources.scratch import stored
@@ -92,7 +93,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, rule: NearDuplicateR
                 names=["id", "n_shingles", "set_a", "set_b", "codes", "bands"])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        run, "id long, n_shingles long, set_a long, set_b long, codes array<long>, bands array<long>")
+        tidy(run), "id long, n_shingles long, set_a long, set_b long, codes array<long>, bands array<long>")
 
 
 def equal_codes(a: str, b: str, minima: int) -> Column:
@@ -128,7 +129,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, ru
 
     return (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
             .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"))
+            .select("a", "b", "text_a", "text_b").mapInArrow(tidy(run), "a long, b long"))
 
 
 def _joined_in_blocks(members: DataFrame, rule: NearDuplicateRule) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from anchorwin.llm.memory import tidy
 from anchorwin.llm.tokenize import REMEMBERED_WORDS, text_encoder
 
 CONTEXTS = (256, 512, 1024, 2048, 4096)
@@ -136,5 +137,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "
         yield rows()
 
     return (docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-            .mapInArrow(run, "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_id long")
+            .mapInArrow(tidy(run), "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, context int, step_id long")
             .withColumnRenamed("id", id_col))

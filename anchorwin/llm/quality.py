@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from anchorwin.llm.memory import tidy
 from anchorwin.llm.shingles import IS_SPACE, U64, text_runs, word_hashes
 
 WORD_SLOTS = 1 << 15
@@ -137,7 +138,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                 names=["label", "slots", "weights", "stats"])
 
     table = (texts.join(F.broadcast(chosen), "id").select("label", "text", "numbers")  # max_rows pairs of numbers
-             .mapInArrow(run, "label int, slots array<int>, weights array<float>, stats array<float>").toArrow())
+             .mapInArrow(tidy(run), "label int, slots array<int>, weights array<float>, stats array<float>").toArrow())
     columns = [c.combine_chunks() for c in table.columns[1:]]
     return fit_machine([tuple(c[i].values.to_numpy() for c in columns) for i in range(table.num_rows)], table.column(0).to_numpy())
 
@@ -173,4 +174,4 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, id_col: str = "d
 
     kept = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != score_col]).alias("row"), *_inputs(text_col, metadata))
     schema = f"row {kept.schema['row'].dataType.simpleString()}, score double"
-    return kept.mapInArrow(run, schema).select("row.*", F.col("score").alias(score_col))
+    return kept.mapInArrow(tidy(run), schema).select("row.*", F.col("score").alias(score_col))
