@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from anchorwin.operators.ordering import grouped_quantiles
+from anchorwin.sources.scratch import stored
+
+TOP_BIT = np.uint64(1 << 63)
 
 
 def mask_out_of_range(df: DataFrame, bounds: Mapping[str, tuple[float, float]]) -> DataFrame:
@@ -62,19 +66,67 @@ def fill_median(df: DataFrame, cols: Sequence[str], reference: DataFrame | None
                            for c in cols})
 
 
+def _sortable(values: np.ndarray) -> np.ndarray:
+    """Doubles as unsigned integers in the same order."""
+    bits = (values + 0.0).view(np.uint64)  # adding 0 makes -0.0 equal to 0.0
+    return np.where(bits & TOP_BIT, ~bits, bits | TOP_BIT)
+
+
+def _from_sortable(key: int) -> float:
+    key = np.array([key], np.uint64)
+    return float(np.where(key & TOP_BIT, key ^ TOP_BIT, ~key).view(np.float64)[0])
+
+
+def _digit_counts(wide: DataFrame, searches: Sequence[tuple[int, int]], step: int) -> DataFrame:
+    """How often each next 16 bits follow the bits found so far: (search, digit, n).
+
+    ``searches`` holds a column's place in ``wide`` and the leading bits of the
+    value looked for there.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, column, keys = [], None, None
+            for search, (place, prefix) in enumerate(searches):
+                if place != column:
+                    values = batch.column(place).to_numpy(zero_copy_only=False)
+                    column, keys = place, _sortable(values[~np.isnan(values)]) >> np.uint64(48 - 16 * step)
+                digits, n = np.unique(keys[keys >> np.uint64(16) == np.uint64(prefix)] & np.uint64(0xFFFF), return_counts=True)
+                found.append((np.full(len(n), search, np.int32), digits.astype(np.int32), n.astype(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["search", "digit", "n"])
+
+    return wide.mapInArrow(run, "search int, digit int, n long").groupBy("search", "digit").agg(F.sum("n").alias("n"))
+
+
 def column_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Exact median of each column (mean of the two middle values when even).
 
-    The columns are stacked into one long (column, value) table and the
-    medians come from the distributed grouped quantiles, so no task holds a
-    whole column. Only one number per column reaches the driver; a column
-    without values gives None.
+    All columns are searched together, in four passes over a stored copy of
+    them. Each pass counts the next 16 bits of the values that may still be the
+    median, so it shuffles at most 65,536 counts a column and task, and no task
+    holds a column. Nulls and NaN don't count; a column without values gives
+    None.
     """
     if not cols:
         return {}
-    names = [f"__m{i}" for i in range(len(cols))]
-    wide = df.selectExpr(*[f"CAST(`{c}` AS DOUBLE) AS {n}" for c, n in zip(cols, names)])
-    long = wide.unpivot([], names, "__col", "__val")
-    rows = grouped_quantiles(long, ["__col"], "__val", [0.5], ["median"]).collect()
-    found = {r["__col"]: r["median"] for r in rows}
-    return {c: found.get(n) for c, n in zip(cols, names)}
+    spark = df.sparkSession
+    names = [f"c{i}" for i in range(len(cols))]
+    wide = stored(df.selectExpr(*[f"CAST(`{c}` AS DOUBLE) AS {n}" for c, n in zip(cols, names)]), "median-columns")
+    sizes = wide.selectExpr(*[f"count(nanvl({n}, NULL)) AS {n}" for n in names]).first()
+    middles = [(i, rank) for i, n in enumerate(sizes) if n for rank in ((n - 1) // 2, n // 2)]
+    if not middles:
+        return dict.fromkeys(cols)
+    prefixes, ranks = [0] * len(middles), [rank for _, rank in middles]
+    for step in range(4):
+        counts = _digit_counts(wide, [(i, prefix) for (i, _), prefix in zip(middles, prefixes)], step)
+        upto = F.sum("n").over(Window.partitionBy("search").orderBy("digit"))  # 65,536 rows at most
+        places = spark.createDataFrame(list(enumerate(ranks)), "search int, rank long")  # two rows a column
+        reached = (counts.withColumn("upto", upto).join(F.broadcast(places), "search").where("upto > rank AND upto - n <= rank")
+                   .selectExpr("search", "digit", "rank - (upto - n) AS rank"))
+        for r in reached.collect():
+            prefixes[r["search"]] = prefixes[r["search"]] << 16 | r["digit"]
+            ranks[r["search"]] = r["rank"]
+    found: dict[int, list[float]] = {}
+    for (i, _), key in zip(middles, prefixes):
+        found.setdefault(i, []).append(_from_sortable(key))
+    return {c: found[i][0] + (found[i][1] - found[i][0]) / 2 if i in found and found[i][0] != found[i][1] else found.get(i, [None])[0]
+            for i, c in enumerate(cols)}
