@@ -31,11 +31,6 @@ def count_where(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def count_where_or_null(cond: Column) -> Column:
-    """Like ``count_where`` but null when no row matches (pivot semantics)."""
-    n = count_where(cond)
-    return F.when(n > 0, n)
-
 
 def exact_distinct(col: str | Column) -> Column:
     """Exact distinct non-null count for small per-group domains.
@@ -127,10 +122,3 @@ def pivot_concepts(summary: DataFrame, keys: Sequence[str], concept: str, concep
         for stat in stats:
             cols.append(F.max(F.when(hit, F.col(stat))).alias(f"{prefix}{name}_{stat}{suffix}"))
     return summary.groupBy(*keys).agg(*cols)
-
-
-def grain_audit(df: DataFrame, key: str = "stay_id") -> DataFrame:
-    """Rows, distinct non-null keys and repeated keys of a table."""
-    return df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.count_distinct(F.col(key)).alias("distinct_stays")) \
-        .withColumn("duplicate_keys", F.col("rows") - F.col("distinct_stays"))

@@ -47,10 +47,6 @@ def add_row_missingness(df: DataFrame, flag_cols: Sequence[str], any_name: str,
                            all_name: F.least(*flags).cast("int")})
 
 
-def fill_constants(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Fill nulls with a constant per column."""
-    return df.fillna(dict(defaults))
-
 
 def fill_median(df: DataFrame, cols: Sequence[str], reference: DataFrame | None = None) -> DataFrame:
     """Fill nulls with each column's exact median over ``reference`` (default: ``df``).

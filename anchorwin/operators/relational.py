@@ -1,11 +1,11 @@
-"""Relational helpers: bounded broadcasts, top-k categories, reshaping."""
+"""Relational helpers: bounded broadcasts, top values, complete category tables."""
 
 from __future__ import annotations
 
 import itertools
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,34 +31,8 @@ def top_values(df: DataFrame, col: str, k: int) -> list:
     return [r[col] for r in rows]
 
 
-def keep_top_categories(df: DataFrame, cols: Sequence[str], k: int) -> tuple[DataFrame, dict[str, list]]:
-    """Keep rows whose values are among the ``k`` commonest of each column.
-
-    Each list comes from the unfiltered input. Returns the filtered rows
-    and the lists (in rank order).
-    """
-    tops = {c: top_values(df, c, k) for c in cols}
-    out = df
-    for c, values in tops.items():
-        out = out.where(F.col(c).isin(values))
-    return out, tops
-
-
-def dedupe_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row per key under an explicit, total order."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str = "variable",
-            value: str = "value", labels: Mapping[str, str] | None = None) -> DataFrame:
-    """Wide to long (``unpivot``), optionally relabelling the variable names."""
-    long = df.unpivot(list(ids), list(cols), name, value)
-    if labels:
-        mapping = F.create_map(*itertools.chain.from_iterable((F.lit(k), F.lit(v)) for k, v in labels.items()))
-        long = long.withColumn(name, F.coalesce(F.try_element_at(mapping, F.col(name)), F.col(name)))
-    return long
-
 
 def domain_frame(spark: SparkSession, domains: Mapping[str, Sequence], types: Mapping[str, T.DataType] | None = None,
                  ordinals: bool = True) -> DataFrame:
@@ -96,22 +70,9 @@ def complete_categories(df: DataFrame, domain: DataFrame, keys: Sequence[str],
     return out.fillna(dict(fill)) if fill else out
 
 
-def share_within_group(df: DataFrame, count: str, group: Sequence[str], name: str = "share") -> DataFrame:
-    """Each count divided by its group's total (0 when the total is 0)."""
-    total = F.sum(F.col(count)).over(Window.partitionBy(*group))
-    return df.withColumn(name, F.coalesce(F.try_divide(F.col(count).cast("double"), total), F.lit(0.0)))
-
 
 def zscore_within_group(df: DataFrame, group: Sequence[str], value: str, name: str = "z") -> DataFrame:
     """Population z-score inside each group; 0 when the deviation is 0."""
     w = Window.partitionBy(*group)
     mean, sd = F.avg(value).over(w), F.stddev_pop(value).over(w)
     return df.withColumn(name, F.when(sd > 0, (F.col(value) - mean) / sd).otherwise(F.lit(0.0)))
-
-
-def stack_results(frames: Sequence[DataFrame]) -> DataFrame:
-    """Union-all of like tables, matched by column name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out

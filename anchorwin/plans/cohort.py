@@ -153,9 +153,9 @@ def box_stats(stays: DataFrame, top: int = 8) -> DataFrame:
 def density_by_group(stays: DataFrame, patients: DataFrame, grid: int = 100) -> DataFrame:
     """Gaussian kernel density of remaining days per age band, with quartiles.
 
-    Bandwidth is Scott's rule ``s * n^(-1/5)``. Each value is paired with
-    the group's grid points (a fixed number per group), so the work grows
-    linearly with the rows.
+    Bandwidth is Scott's rule ``s * n^(-1/5)``. Equal values are counted
+    first; each different one then meets the group's grid points (a fixed
+    number per group).
     """
     age_b, _ = C.bucketize("anchor_age", *P.AGE_BUCKETS)
     base = (stays.where(F.col("los") >= 1).select("subject_id", (F.col("los") - 1).alias("r"))
@@ -173,9 +173,10 @@ def density_by_group(stays: DataFrame, patients: DataFrame, grid: int = 100) ->
     points = points.withColumn("x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(grid - 1))
     # At most ``grid`` points per age band (four bands): a bounded broadcast.
     z = (F.col("x") - F.col("r")) / F.col("h")
-    dens = base.join(F.broadcast(points.select("age_bucket", "point", "x", "h")), "age_bucket") \
+    values = base.where("r IS NOT NULL").groupBy("age_bucket", "r").agg(F.count(F.lit(1)).alias("times"))
+    dens = values.join(F.broadcast(points.select("age_bucket", "point", "x", "h")), "age_bucket") \
         .groupBy("age_bucket", "point").agg(
-            (F.avg(F.exp(-0.5 * z * z)) / F.lit(math.sqrt(2 * math.pi)) / F.first("h")).alias("density"),
+            (F.sum(F.col("times") * F.exp(-0.5 * z * z)) / F.sum("times") / F.lit(math.sqrt(2 * math.pi)) / F.first("h")).alias("density"),
             F.first("x").alias("x"))
     return dens.join(stats.select("age_bucket", "q1", "median", "q3"), "age_bucket") \
         .select("age_bucket", "point", "x", "density", "q1", "median", "q3")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from anchorwin.functions import columns as C
+from anchorwin.models.boosting import fit_boosted_trees
 from anchorwin.models.cox import CoxModel, fit_cox
 from anchorwin.models.encoding import EncoderModel, FeatureEncoder
 from anchorwin.operators import evaluation as EV
@@ -168,13 +169,14 @@ def regression_experiment(st: RunStore, name: str, numeric: Sequence[str], categ
             est = RandomForestRegressor(featuresCol="features", labelCol="y_log", numTrees=params["trees"],
                                         minInstancesPerNode=params["min_leaf"], featureSubsetStrategy="all",
                                         maxDepth=FOREST_DEPTH, maxBins=TREE_BINS, seed=SEED)
-        elif kind == "gbt":
+        elif kind == "gbt" and "l2" not in params:
             est = GBTRegressor(featuresCol="features", labelCol="y_log", maxIter=params["rounds"], stepSize=0.05,
                                maxDepth=3, maxBins=TREE_BINS, minInstancesPerNode=params["min_leaf"],
                                seed=SEED)
-        else:
+        elif kind != "gbt":
             raise ValueError(kind)
-        model = est.fit(tr)
+        model = (fit_boosted_trees(tr, "y_log", params["rounds"], params["l2"], min_leaf=params["min_leaf"], bins=TREE_BINS, seed=SEED)
+                 if "l2" in params else est.fit(tr))
         p = model.transform(te)
         results.append(regression_scores(p, model_name))
         preds = preds.join(p.select("stay_id", F.expm1("prediction").alias(f"pred_{model_name}")), "stay_id")
@@ -259,7 +261,7 @@ def run_text_models_experiment(spark: SparkSession, root: str) -> DataFrame:
     """Median, ridge, elastic net and boosted trees with 40 text components; keeps test predictions."""
     models = [("median", "median", {}), ("ridge", "ridge", {"alpha": 2.0}),
               ("elastic_net", "elastic_net", {"alpha": 0.0008, "l1_ratio": 0.2, "max_iter": 5000}),
-              ("gbt", "gradient_boosting", {"rounds": 120, "min_leaf": 60})]
+              ("gbt", "gradient_boosting", {"rounds": 120, "min_leaf": 60, "l2": 0.05})]
     return regression_experiment(RunStore(spark, root), "text_models_experiment", BASE_NUMERIC, P.CAT8, "mode",
                                  models, text_k=40, order=[F.desc("r2"), F.asc("mae_days")], write_predictions=True)
 

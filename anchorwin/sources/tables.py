@@ -128,14 +128,6 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return coerce_types(raw, schema)
 
 
-def read_features(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a stored Parquet feature table."""
-    df = spark.read.parquet(path)
-    return df if columns is None else df.select(*columns)
-
-
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    return read_first_available(spark, root, name, required=False) is not None
 
 
 class Tables:
