@@ -101,6 +101,10 @@ def test_classifiers_reports_and_scores(spark, sf0001, monkeypatch):
     for (task, model, label), r in report.items():
         if label == "accuracy":
             assert r.recall == pytest.approx(report[task, model, "weighted avg"].recall)
+    for model in ("logistic", "forest"):  # the metrics read stored scores instead of scoring again
+        scored = spark.read.parquet(st.path(f"binary_experiment/scored_{model}")).collect()
+        right = report["classification_binary", model, "accuracy"]
+        assert len(scored) == right.support and statistics.mean(r.label == r.pred for r in scored) == pytest.approx(right.recall)
     table = build_model_frame(st, "score", blocks=True).df
     scores = scoring.batch_score(st, table.limit(3)).collect()
     assert len(scores) == 9
