@@ -55,3 +55,15 @@ def test_logistic(spark, features, classes):
     assert b == pytest.approx(pull, abs=2e-2)
     assert np.abs(miss.sum(axis=0)).max() < 2e-2
     assert np.mean(p.argmax(axis=1) == label) > 0.6
+
+
+def test_logistic_with_features_that_nearly_agree(spark, features):
+    # Twins such as the mean and the median of a day: the optimum is far along a narrow valley.
+    random = np.random.default_rng(9)
+    x = np.column_stack([features, 30 * features + random.normal(size=features.shape) * 0.01])
+    label = (features[:, 0] - features[:, 1] / 3 + random.normal(size=N) > -1.5).astype(int)
+    df = spark.createDataFrame([(["short", "long"][i], Vectors.dense(v)) for i, v in zip(label, x)], ["label", "features"])
+    model = fit_classifiers(df, ["short", "long"], kinds=["logistic"])["logistic"]
+    b, weight = model.coefficients.toArray(), N / (2 * np.bincount(label))[label]
+    miss = weight * (label - 1 / (1 + np.exp(-x @ b - model.intercept)))
+    assert b == pytest.approx(x.T @ miss, abs=1e-4)
