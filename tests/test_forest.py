@@ -8,6 +8,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from anchorwin.models import forest
+from anchorwin.models.blocks import one_of_each
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +45,11 @@ def test_regression_leaves_hold_the_mean_of_enough_rows(spark, rows, tmp_path):
     inner = nodes.where("leftChild >= 0").alias("a").join(nodes.alias("b"), F.expr("a.treeID = b.treeID AND b.id IN (a.leftChild, a.rightChild)"))
     sums = inner.groupBy("a.treeID", "a.id").agg(F.first("a.rawCount").alias("whole"), F.sum("b.rawCount").alias("parts"))
     assert sums.count() > 10 and sums.where("whole <> parts").count() == 0
+
+
+def test_a_forest_starts_from_a_row_of_each_class_and_keeps_its_settings(rows):
+    settings = RandomForestClassifier(weightCol="weight", numTrees=4, minInstancesPerNode=8, maxDepth=30, maxBins=255, featureSubsetStrategy="sqrt", seed=5)
+    start = one_of_each(rows, settings)
+    assert [r.label for r in start.collect()] == [0.0, 1.0] and start.first().features.size == 4
+    model = forest.fit_forest(settings, rows)
+    assert (model.getNumTrees, len(model.trees), model.getMaxDepth(), model.getMinInstancesPerNode(), model.numFeatures, model.numClasses) == (4, 4, 30, 8, 4, 2)
