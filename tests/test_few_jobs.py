@@ -2,6 +2,9 @@
 
 import uuid
 
+from pyspark.ml.functions import array_to_vector
+
+from anchorwin.models.boosting import fit_boosted_trees
 from anchorwin.operators.cleaning import column_medians
 from anchorwin.sources.sinks import load_or_build, write_features
 
@@ -11,7 +14,9 @@ def jobs_of(spark, call):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "counted")
     try:
-        return call(), len(context.statusTracker().getJobIdsForGroup(group))
+        result = call()
+        context._jsc.sc().listenerBus().waitUntilEmpty(30_000)  # jobs are noted a little after they end
+        return result, len(context.statusTracker().getJobIdsForGroup(group))
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
 
@@ -32,3 +37,10 @@ def test_medians_of_many_columns_take_few_jobs(spark):
     rows = spark.range(1000).selectExpr(*[f"cast(id * {i} % 101 as double) AS c{i}" for i in range(1, 30)])
     medians, jobs = jobs_of(spark, lambda: column_medians(rows, rows.columns))
     assert medians["c1"] == 49.5 and jobs <= 15
+
+
+def test_boosting_takes_one_job_for_each_level_of_a_tree(spark):
+    rows = spark.range(400).selectExpr("sin(id / 9) AS y", "array(cast(id as double), cast(id % 7 as double)) AS x").select("y", array_to_vector("x").alias("features")).cache()
+    rows.count()
+    few, more = (jobs_of(spark, lambda n=n: fit_boosted_trees(rows, "y", n, 0.05, depth=2, min_leaf=5))[1] for n in (2, 7))
+    assert more - few == 5 * 2
